@@ -1,9 +1,10 @@
 """Surrogate keys without a single-partition window.
 
 Rows are spread over a fixed number of hash buckets of their natural key. Each
-bucket's row count gives it a base offset (a table of at most ``buckets``
-rows, so broadcasting it is safe), and rows are numbered inside their bucket
-in natural-key order. Natural keys are unique by the time keys are assigned,
+bucket's row count gives it a base offset (a map of at most ``buckets``
+entries, returned by a scalar subquery), and rows are numbered inside their
+bucket in natural-key order. Because the key is a plain projection, Catalyst
+drops the whole computation from any plan that does not use the key. Natural keys are unique by the time keys are assigned,
 so buckets are evenly filled and no single task sees a hot key. The numbering
 depends only on the set of natural keys, which makes a rerun assign the same
 keys to the same rows.
@@ -34,11 +35,13 @@ def assign_surrogate_keys(df: DataFrame, natural_keys: Sequence[str], key_name:
     offsets = sizes.select(
         "_bucket",
         (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset"))
+    offset_map = offsets.agg(
+        F.map_from_entries(F.collect_list(F.struct("_bucket", "_offset")))).scalar()
     numbered = tagged.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys)))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    out = numbered.join(F.broadcast(offsets), "_bucket").withColumn(
+    out = numbered.withColumn(
         key_name,
         (F.coalesce(start_col.cast("long"), F.lit(0).cast("long"))
-         + F.col("_offset") + F.col("_rn")).cast("long"))
+         + F.element_at(offset_map, F.col("_bucket")) + F.col("_rn")).cast("long"))
     return out.select(key_name, *df.columns)

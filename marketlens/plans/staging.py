@@ -8,8 +8,6 @@ required number go to a quarantine table instead of staging.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,20 +21,44 @@ PRODUCT_MEASURES = ("product_name_lenght", "product_description_lenght",
 UNKNOWN = "unknown"
 
 
-@dataclass(frozen=True)
 class StagedTables:
-    """Typed staging tables plus the quarantined rows of three tables."""
+    """Typed staging tables (and the quarantined rows), staged on first use."""
+
+    def __init__(self, raw: RawTables):
+        self._raw = raw
+        self._tables: dict[str, DataFrame] = {}
+        self._rejected: dict[str, DataFrame] = {}
+
+    def _stage(self, table: str) -> None:
+        df = self._raw.table(table)
+        if table in REQUIRED_NUMBERS:
+            bad = _missing_required(table)
+            self._rejected[table] = df.where(bad)
+            df = df.where(~bad)
+        df = _parse_times(df, table)
+        if table == "mkt_products":
+            df = stage_products(df)
+        elif table == "mkt_geolocation":
+            df = stage_geolocation(df)
+        self._tables[table] = df
+
+    def raw_table(self, table: str) -> DataFrame:
+        """The staged form of raw extract ``table``."""
+        if table not in self._tables:
+            self._stage(table)
+        return self._tables[table]
 
-    customers: DataFrame
-    sellers: DataFrame
-    products: DataFrame
-    translation: DataFrame
-    orders: DataFrame
-    order_items: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
-    geolocation: DataFrame
-    rejected: dict[str, DataFrame]
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in _RAW_OF:
+            return self.raw_table(_RAW_OF[name])
+        raise AttributeError(name)
+
+    @property
+    def rejected(self) -> dict[str, DataFrame]:
+        """Quarantined rows of the tables with required numbers."""
+        for table in REQUIRED_NUMBERS:
+            self.raw_table(table)
+        return {t: self._rejected[t] for t in REQUIRED_NUMBERS}
 
 
 # Staging table name of each raw extract.
@@ -46,6 +68,7 @@ STAGING_NAMES = {
     "mkt_order_items": "order_items", "mkt_payments": "payments",
     "mkt_reviews": "reviews", "mkt_geolocation": "geolocation",
 }
+_RAW_OF = {name: table for table, name in STAGING_NAMES.items()}
 
 
 def _missing_required(table: str) -> Column:
@@ -84,21 +107,7 @@ def stage_geolocation(geo: DataFrame) -> DataFrame:
 
 def stage(raw: RawTables) -> StagedTables:
     """Lazily stage all nine extracts."""
-    staged: dict[str, DataFrame] = {}
-    rejected: dict[str, DataFrame] = {}
-    for table in RAW_TABLES:
-        df = raw.table(table)
-        if table in REQUIRED_NUMBERS:
-            bad = _missing_required(table)
-            rejected[table] = df.where(bad)
-            df = df.where(~bad)
-        df = _parse_times(df, table)
-        if table == "mkt_products":
-            df = stage_products(df)
-        elif table == "mkt_geolocation":
-            df = stage_geolocation(df)
-        staged[STAGING_NAMES[table]] = df
-    return StagedTables(rejected=rejected, **staged)
+    return StagedTables(raw)
 
 
 def staging_summary(raw: RawTables) -> DataFrame:

@@ -14,7 +14,7 @@ that does not output a key.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, fields
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +59,14 @@ STAR_COLUMNS: dict[str, tuple[str, ...]] = {
                      "review_creation_date", "review_answer_timestamp", "created_at"),
 }
 
+_KEY_COLUMNS = {"customer_key", "product_key", "seller_key", "geo_key", "order_key",
+                "order_item_key", "payment_key", "review_key", "created_at", "updated_at"}
+
+# Columns of each table when derived without surrogate keys (for reports).
+KEYLESS_COLUMNS: dict[str, tuple[str, ...]] = {
+    t: tuple(c for c in cols if c not in _KEY_COLUMNS) for t, cols in STAR_COLUMNS.items()
+}
+
 # The columns each table's own query reports (load stamps and helper ids left out).
 OUTPUT_COLUMNS: dict[str, tuple[str, ...]] = {
     t: tuple(c for c in cols if c not in ("created_at", "updated_at")
@@ -67,25 +75,45 @@ OUTPUT_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    """The nine star tables as DataFrames (stored or lazily derived)."""
-
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    dim_sellers: DataFrame
-    dim_date: DataFrame
-    dim_geolocation: DataFrame
-    fact_orders: DataFrame
-    fact_order_items: DataFrame
-    fact_payments: DataFrame
-    fact_reviews: DataFrame
+    """The nine star tables as DataFrames, stored or derived on first use.
+
+    ``source`` maps a table name to its DataFrame, or is a function producing
+    it; a derived table's plan is built only when a job touches the table.
+    """
+
+    def __init__(self, source: Mapping[str, DataFrame] | Callable[[str], DataFrame]):
+        self._source = source
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in STAR_TABLES:
+            raise KeyError(name)
+        if name not in self._tables:
+            src = self._source
+            self._tables[name] = src[name] if isinstance(src, Mapping) else src(name)
+        return self._tables[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in STAR_TABLES:
+            return self.table(name)
+        raise AttributeError(name)
 
     def items(self) -> list[tuple[str, DataFrame]]:
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, self.table(name)) for name in STAR_TABLES]
+
+    def checkpoint(self) -> Warehouse:
+        """Materialise every table once in the session's checkpoint folder.
+
+        Plans that read all nine tables several times (constraint checks,
+        counts, writes) then scan the materialised rows instead of deriving
+        them again, and lineage is cut so a lost executor recomputes from the
+        checkpoint rather than from the raw extracts.
+        """
+        from marketlens.session import work_dir
+
+        work_dir(self.table("dim_customers").sparkSession)
+        return Warehouse({name: df.checkpoint(eager=True) for name, df in self.items()})
 
 
 def _stamp(df: DataFrame, load_ts: Column, updated: bool) -> DataFrame:
@@ -184,15 +212,22 @@ def geolocation_rows(staged: StagedTables) -> DataFrame:
         F.col("geolocation_state").alias("state"))
 
 
-def order_rows(staged: StagedTables, customers: DataFrame) -> DataFrame:
+def _ids(df: DataFrame, natural: str, key: str | None) -> DataFrame:
+    return df.select(natural, key) if key else df.select(natural)
+
+
+def order_rows(staged: StagedTables, customers: DataFrame, with_keys: bool = True,
+               ) -> DataFrame:
     """One row per order of a known customer, with date key and day counts."""
     orders = first_per_key(staged.orders, ["order_id"])
-    known = orders.join(customers.select("customer_id", "customer_key"), "customer_id")
+    known = orders.join(_ids(customers, "customer_id", with_keys and "customer_key"),
+                        "customer_id")
     purchase = F.col("order_purchase_timestamp")
     delivered = F.col("order_delivered_customer_date")
     estimated = F.col("order_estimated_delivery_date")
     return known.select(
-        "order_id", "customer_key", "order_status", "order_purchase_timestamp",
+        "order_id", *(["customer_key"] if with_keys else []), "order_status",
+        "order_purchase_timestamp",
         "order_approved_at", "order_delivered_carrier_date",
         "order_delivered_customer_date", "order_estimated_delivery_date",
         F.date_format(F.to_date(purchase), "yyyyMMdd").cast("int").alias("purchase_date_key"),
@@ -203,27 +238,31 @@ def order_rows(staged: StagedTables, customers: DataFrame) -> DataFrame:
 
 
 def order_item_rows(staged: StagedTables, orders: DataFrame, products: DataFrame,
-                    sellers: DataFrame) -> DataFrame:
+                    sellers: DataFrame, with_keys: bool = True) -> DataFrame:
     """One row per (order_id, order_item_id) whose order, product and seller exist."""
     lines = first_per_key(staged.order_items, ["order_id", "order_item_id"])
+    k = with_keys
     return (lines
-            .join(orders.select("order_id", "order_key"), "order_id")
-            .join(products.select("product_id", "product_key"), "product_id")
-            .join(sellers.select("seller_id", "seller_key"), "seller_id")
-            .select("order_key", "order_id", "order_item_id", "product_key", "seller_key",
+            .join(_ids(orders, "order_id", k and "order_key"), "order_id")
+            .join(_ids(products, "product_id", k and "product_key"), "product_id")
+            .join(_ids(sellers, "seller_id", k and "seller_key"), "seller_id")
+            .select(*(["order_key"] if k else []), "order_id", "order_item_id",
+                    *(["product_key", "seller_key"] if k else []),
                     "product_id", "seller_id", "shipping_limit_date", "price",
                     "freight_value"))
 
 
-def payment_rows(staged: StagedTables, orders: DataFrame) -> DataFrame:
+def payment_rows(staged: StagedTables, orders: DataFrame, with_keys: bool = True,
+                 ) -> DataFrame:
     """One row per (order_id, payment_sequential) of a known order."""
     pays = first_per_key(staged.payments, ["order_id", "payment_sequential"])
-    return (pays.join(orders.select("order_id", "order_key"), "order_id")
-            .select("order_key", "order_id", "payment_sequential", "payment_type",
+    return (pays.join(_ids(orders, "order_id", with_keys and "order_key"), "order_id")
+            .select(*(["order_key"] if with_keys else []), "order_id", "payment_sequential", "payment_type",
                     "payment_installments", "payment_value"))
 
 
-def review_rows(staged: StagedTables, orders: DataFrame) -> DataFrame:
+def review_rows(staged: StagedTables, orders: DataFrame, with_keys: bool = True,
+                ) -> DataFrame:
     """One row per review_id among reviews of known orders.
 
     Reviews of unknown orders are dropped first. Among rows sharing a
@@ -237,56 +276,81 @@ def review_rows(staged: StagedTables, orders: DataFrame) -> DataFrame:
         ["review_id"],
         ["order_id", "review_score", "review_comment_title", "review_comment_message",
          "_created_text", "_answer_text"])
-    return (kept.join(orders.select("order_id", "order_key"), "order_id")
-            .select("order_key", "review_id", "order_id", "review_score",
+    return (kept.join(_ids(orders, "order_id", with_keys and "order_key"), "order_id")
+            .select(*(["order_key"] if with_keys else []), "review_id", "order_id",
+                    "review_score",
                     "review_comment_title", "review_comment_message",
                     "review_creation_date", "review_answer_timestamp"))
 
 
 def build_warehouse(staged: StagedTables, load_ts: dt.datetime | None = None,
-                    existing: Warehouse | None = None) -> tuple[Warehouse, Warehouse]:
+                    existing: Warehouse | None = None, with_keys: bool = True,
+                    ) -> tuple[Warehouse, Warehouse]:
     """Derive a batch's rows for all nine tables.
 
     Returns ``(new_rows, all_rows)``: the rows this batch inserts and the
     tables after the insert (stored rows plus new rows). With no ``existing``
-    warehouse both are the full tables.
+    warehouse both are the full tables. Plans are built on first use.
+
+    ``with_keys=False`` leaves out surrogate and foreign keys (and the load
+    stamps); reports join on natural ids and need neither.
     """
+    k = with_keys
     ts = F.lit(load_ts or dt.datetime.now()).cast("timestamp_ntz")
-    new: dict[str, DataFrame] = {}
-    full: dict[str, DataFrame] = {}
-
-    def add(table: str, candidates: DataFrame, updated: bool) -> DataFrame:
+    new_rows: dict[str, DataFrame] = {}
+
+    def candidates(table: str) -> DataFrame:
+        if table == "dim_customers":
+            return customer_rows(staged)
+        if table == "dim_products":
+            return product_rows(staged)
+        if table == "dim_sellers":
+            return seller_rows(staged)
         if table == "dim_date":
-            rows = insert_if_absent(candidates, existing.dim_date if existing else None,
-                                    ["date"])
-        else:
-            rows = _stamp(_new_with_keys(candidates, table, existing), ts, updated)
-        rows = rows.select(*STAR_COLUMNS[table])
-        new[table] = rows
-        full[table] = _union(existing, table, rows)
-        return full[table]
-
-    customers = add("dim_customers", customer_rows(staged), True)
-    products = add("dim_products", product_rows(staged), True)
-    sellers = add("dim_sellers", seller_rows(staged), True)
-    add("dim_date", date_rows(staged), False)
-    add("dim_geolocation", geolocation_rows(staged), False)
-    orders = add("fact_orders", order_rows(staged, customers), True)
-    add("fact_order_items", order_item_rows(staged, orders, products, sellers), False)
-    add("fact_payments", payment_rows(staged, orders), False)
-    add("fact_reviews", review_rows(staged, orders), False)
-    return Warehouse(**new), Warehouse(**full)
-
-
-def warehouse_from_raw(raw: RawTables, load_ts: dt.datetime | None = None) -> Warehouse:
+            return date_rows(staged)
+        if table == "dim_geolocation":
+            return geolocation_rows(staged)
+        if table == "fact_orders":
+            return order_rows(staged, full.table("dim_customers"), k)
+        if table == "fact_order_items":
+            return order_item_rows(staged, full.table("fact_orders"),
+                                   full.table("dim_products"), full.table("dim_sellers"), k)
+        if table == "fact_payments":
+            return payment_rows(staged, full.table("fact_orders"), k)
+        return review_rows(staged, full.table("fact_orders"), k)
+
+    def new(table: str) -> DataFrame:
+        if table not in new_rows:
+            rows = candidates(table)
+            if table == "dim_date":
+                stored = existing.table("dim_date") if existing is not None else None
+                rows = insert_if_absent(rows, stored, ["date"])
+                new_rows[table] = rows.select(*STAR_COLUMNS[table])
+            elif k:
+                updated = "updated_at" in STAR_COLUMNS[table]
+                rows = _stamp(_new_with_keys(rows, table, existing), ts, updated)
+                new_rows[table] = rows.select(*STAR_COLUMNS[table])
+            else:
+                stored = existing.table(table) if existing is not None else None
+                rows = insert_if_absent(rows, stored, NATURAL_KEYS[table])
+                new_rows[table] = rows.select(*KEYLESS_COLUMNS[table])
+        return new_rows[table]
+
+    full = Warehouse(lambda table: _union(existing, table, new(table)))
+    return Warehouse(new), full
+
+
+def warehouse_from_raw(raw: RawTables, load_ts: dt.datetime | None = None,
+                       with_keys: bool = True) -> Warehouse:
     """The star schema derived lazily from raw extracts (nothing is written)."""
-    return build_warehouse(stage(raw), load_ts)[1]
+    return build_warehouse(stage(raw), load_ts, with_keys=with_keys)[1]
 
 
 def warehouse_from_path(spark: SparkSession, raw_root: str,
-                        load_ts: dt.datetime | None = None) -> Warehouse:
+                        load_ts: dt.datetime | None = None,
+                        with_keys: bool = True) -> Warehouse:
     """The star schema derived lazily from the Parquet extracts under ``raw_root``."""
-    return warehouse_from_raw(read_raw(spark, raw_root), load_ts)
+    return warehouse_from_raw(read_raw(spark, raw_root), load_ts, with_keys)
 
 
 def star_output(wh: Warehouse, table: str) -> DataFrame:

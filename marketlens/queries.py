@@ -10,11 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import reports
-from marketlens.plans.warehouse import Warehouse, warehouse_from_path
+from marketlens.plans import clickstream, exploration, quality, reports
+from marketlens.session import new_work_path
+from marketlens.sources.topic import TopicSource, read_topic, write_messages
+from marketlens.streaming import click_windows
+from marketlens.plans.warehouse import Warehouse, warehouse_from_path, warehouse_from_raw
+from marketlens.sources.raw import RawTables, read_raw
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
+    """Star tables without surrogate keys, which reports do not use."""
+    return warehouse_from_path(spark, root, with_keys=False)
+
+
+def _keyed(spark: SparkSession, root: str) -> Warehouse:
+    """Star tables with surrogate keys, as a load writes them."""
     return warehouse_from_path(spark, root)
 
 
@@ -86,3 +96,185 @@ def warehouse_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
     return reports.headline_kpis(_wh(spark, root))
+
+
+# Profiles of the raw extracts.
+
+def _raw(spark: SparkSession, root: str) -> RawTables:
+    return read_raw(spark, root)
+
+
+def categories_by_products(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.categories_by_products(_raw(spark, root))
+
+
+def untranslated_products(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.untranslated_products(_raw(spark, root))
+
+
+def sales_totals(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.sales_totals(_raw(spark, root))
+
+
+def order_value_stats(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.order_value_stats(_raw(spark, root))
+
+
+def items_per_order(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.items_per_order(_raw(spark, root))
+
+
+def raw_payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.raw_payment_mix(_raw(spark, root))
+
+
+def installment_mix(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.installment_mix(_raw(spark, root))
+
+
+def top_customer_cities(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.top_customer_cities(_raw(spark, root))
+
+
+def top_customer_states(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.top_customer_states(_raw(spark, root))
+
+
+def top_seller_states(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.top_seller_states(_raw(spark, root))
+
+
+def raw_review_mix(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.raw_review_mix(_raw(spark, root))
+
+
+def review_summary(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.review_summary(_raw(spark, root))
+
+
+def repeat_customers(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.repeat_customers(_raw(spark, root))
+
+
+def raw_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.raw_inventory(_raw(spark, root))
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.null_profile(_raw(spark, root))
+
+
+def describe_columns(spark: SparkSession, root: str, table: str = "mkt_order_items",
+                     ) -> DataFrame:
+    return exploration.describe_columns(_raw(spark, root), table)
+
+
+def key_cardinalities(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.key_cardinalities(_raw(spark, root))
+
+
+def quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.quality_summary(_raw(spark, root))
+
+
+def order_date_range(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.order_date_range(_raw(spark, root))
+
+
+def orders_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.orders_by_month(_raw(spark, root))
+
+
+def peak_order_month(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.peak_order_month(_raw(spark, root))
+
+
+def raw_status_mix(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.raw_status_mix(_raw(spark, root))
+
+
+def delivery_time_stats(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.delivery_time_stats(_raw(spark, root))
+
+
+# Warehouse health and data quality.
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_constraints(_keyed(spark, root).checkpoint())
+
+
+def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.table_counts(_wh(spark, root))
+
+
+def orphan_counts(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    return quality.orphan_counts(warehouse_from_raw(raw), raw)
+
+
+def daily_warehouse_monitor(spark: SparkSession, root: str) -> DataFrame:
+    return quality.daily_warehouse_monitor(_keyed(spark, root).checkpoint())
+
+
+def order_load_stats(spark: SparkSession, root: str) -> DataFrame:
+    return quality.order_load_stats(_wh(spark, root))
+
+
+def item_load_stats(spark: SparkSession, root: str) -> DataFrame:
+    return quality.item_load_stats(_wh(spark, root))
+
+
+# Clickstream.
+
+def _topic(root: str) -> TopicSource:
+    return TopicSource(path=f"{root}/click_messages.parquet")
+
+
+def _events(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.parse_click_messages(read_topic(spark, _topic(root)))
+
+
+def parse_click_messages(spark: SparkSession, root: str) -> DataFrame:
+    return _events(spark, root)
+
+
+def event_windows(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.event_windows(_events(spark, root))
+
+
+def clickstream_batch_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.batch_metrics(_events(spark, root))
+
+
+def event_total(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.event_total(read_topic(spark, _topic(root)))
+
+
+def events_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.events_by_type(_events(spark, root))
+
+
+def events_by_device(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.events_by_device(_events(spark, root))
+
+
+def events_by_referrer(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.events_by_referrer(_events(spark, root))
+
+
+def sample_events(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.sample_events(_events(spark, root))
+
+
+def publish_events(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the parsed events to a fresh folder and read the messages back."""
+    out = new_work_path(spark, "published-events")
+    write_messages(clickstream.publish_messages(read_topic(spark, _topic(root))), path=out)
+    return spark.read.parquet(out)
+
+
+def clickstream_window_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the streaming window job over the whole topic and return its final state."""
+    base = new_work_path(spark, "click-windows")
+    return click_windows.run_window_stream(spark, _topic(root), f"{base}/sink",
+                                           f"{base}/checkpoint")

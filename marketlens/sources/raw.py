@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,27 +53,32 @@ def read_raw_csv(spark: SparkSession, path: str, table: str,
     return df.select(*cols)
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The nine raw extracts as DataFrames."""
-
-    mkt_customers: DataFrame
-    mkt_sellers: DataFrame
-    mkt_products: DataFrame
-    category_translation: DataFrame
-    mkt_orders: DataFrame
-    mkt_order_items: DataFrame
-    mkt_payments: DataFrame
-    mkt_reviews: DataFrame
-    mkt_geolocation: DataFrame
+    """The nine raw extracts as DataFrames, each opened on first use.
+
+    ``source`` maps a table name to its DataFrame, or is a function opening it.
+    """
+
+    def __init__(self, source: Mapping[str, DataFrame] | Callable[[str], DataFrame]):
+        self._source = source
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in RAW_TABLES:
+            raise KeyError(name)
+        if name not in self._tables:
+            src = self._source
+            self._tables[name] = src[name] if isinstance(src, Mapping) else src(name)
+        return self._tables[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in RAW_TABLES:
+            return self.table(name)
+        raise AttributeError(name)
 
     def with_tables(self, **tables: DataFrame) -> RawTables:
-        data = {name: self.table(name) for name in RAW_TABLES}
-        data.update(tables)
-        return RawTables(**data)
+        """The same extracts with some tables replaced."""
+        return RawTables(lambda name: tables[name] if name in tables else self.table(name))
 
 
 def read_raw(spark: SparkSession, root: str) -> RawTables:
@@ -81,6 +86,5 @@ def read_raw(spark: SparkSession, root: str) -> RawTables:
 
     Geolocation carries its source ordinal (see ``read_raw_table``).
     """
-    return RawTables(**{
-        t: read_raw_table(spark, root, t, with_ordinal=(t == "mkt_geolocation"))
-        for t in RAW_TABLES})
+    return RawTables(lambda t: read_raw_table(spark, root, t,
+                                              with_ordinal=(t == "mkt_geolocation")))
