@@ -35,9 +35,15 @@ def _sort_proxy(df: DataFrame, column: str) -> Column:
     """
     dtype = df.schema[column].dataType
     c = F.col(column)
-    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")) if not isinstance(dtype, T.DateType) \
-            else F.unix_date(c)
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c)
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c)
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.timestamp_diff("MICROSECOND",
+                                F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    if isinstance(dtype, T.BooleanType):
+        return c.cast("int")
     if isinstance(dtype, _NUMERIC):
         return c.cast("double") if isinstance(dtype, (T.FloatType, T.DoubleType)) else c
     prefix = F.rpad(F.substring(F.hex(F.encode(c.cast("string"), "UTF-8")), 1, 14), 14, "0")
@@ -53,7 +59,17 @@ def rows_at_ranks(df: DataFrame, order_cols: Sequence[str], ranks: Sequence[int]
     """
     cols = list(order_cols)
     base = df.select(*cols)
-    return {r: _select(base, cols, r, small, buckets) for r in sorted(set(ranks))}
+    wanted = sorted(set(ranks))
+    if base.count() <= small:
+        w = Window.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
+        hits = (base.withColumn("_r", F.row_number().over(w) - 1)
+                .where(F.col("_r").isin(wanted)).collect())
+        found = {h["_r"]: h for h in hits}
+        missing = [r for r in wanted if r not in found]
+        if missing:
+            raise IndexError(f"ranks {missing} outside the input")
+        return {r: found[r] for r in wanted}
+    return {r: _select(base, cols, r, small, buckets) for r in wanted}
 
 
 def _select(df: DataFrame, cols: list[str], rank: int, small: int, buckets: int):

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import clickstream, exploration, quality, reports
-from marketlens.session import new_work_path
+from marketlens.plans import clickstream, exploration, quality, recommend, reports
+from marketlens.session import materialize, new_work_path
 from marketlens.sources.topic import TopicSource, read_topic, write_messages
 from marketlens.streaming import click_windows
 from marketlens.plans.warehouse import Warehouse, warehouse_from_path, warehouse_from_raw
@@ -278,3 +278,112 @@ def clickstream_window_stream(spark: SparkSession, root: str) -> DataFrame:
     base = new_work_path(spark, "click-windows")
     return click_windows.run_window_stream(spark, _topic(root), f"{base}/sink",
                                            f"{base}/checkpoint")
+
+
+# Recommendations.
+
+def _purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases materialised once: every recommendation plan reads them repeatedly."""
+    return materialize(recommend.purchases(_wh(spark, root)))
+
+
+def _model(spark: SparkSession, root: str, **kwargs) -> recommend.RecommenderModel:
+    return recommend.fit_recommender(_purchases(spark, root), **kwargs)
+
+
+def purchases(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.purchases(_wh(spark, root))
+
+
+def purchase_summary(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.purchase_summary(_purchases(spark, root))
+
+
+def basket_stats(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.basket_stats(_purchases(spark, root))
+
+
+def top_products(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.top_products(_purchases(spark, root))
+
+
+def top_categories(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.top_categories(_purchases(spark, root))
+
+
+def _active(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    p = _purchases(spark, root)
+    return p, materialize(recommend.active_purchases(p))
+
+
+def active_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.active_purchases(_purchases(spark, root))
+
+
+def interaction_stats(spark: SparkSession, root: str) -> DataFrame:
+    _, active = _active(spark, root)
+    return recommend.interaction_stats(recommend.interactions(active))
+
+
+def item_similarity(spark: SparkSession, root: str) -> DataFrame:
+    _, active = _active(spark, root)
+    return recommend.item_similarity(recommend.interactions(active))
+
+
+def mean_similarity(spark: SparkSession, root: str) -> DataFrame:
+    _, active = _active(spark, root)
+    sim = materialize(recommend.item_similarity(recommend.interactions(active)))
+    return recommend.mean_similarity(sim, active)
+
+
+def similar_products(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbours of every modelled product."""
+    p, active = _active(spark, root)
+    sim = materialize(recommend.item_similarity(recommend.interactions(active)))
+    return recommend.similar_products(sim, active, p, active.select("product_id"))
+
+
+def pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.pair_counts(recommend.baskets(_purchases(spark, root)))
+
+
+def association_rules(spark: SparkSession, root: str) -> DataFrame:
+    pairs = recommend.pair_counts(recommend.baskets(_purchases(spark, root)))
+    return recommend.association_rules(pairs)
+
+
+def top_rules(spark: SparkSession, root: str) -> DataFrame:
+    p = _purchases(spark, root)
+    rules = recommend.association_rules(recommend.pair_counts(recommend.baskets(p)))
+    return recommend.top_rules(rules, p)
+
+
+def rule_summary(spark: SparkSession, root: str) -> DataFrame:
+    pairs = materialize(recommend.pair_counts(recommend.baskets(_purchases(spark, root))))
+    return recommend.rule_summary(pairs, recommend.association_rules(pairs))
+
+
+def popularity_scores(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.popularity_scores(_purchases(spark, root))
+
+
+def popular_products(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.popular_products(_purchases(spark, root))
+
+
+def recommendation_table(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.recommendation_table(_model(spark, root))
+
+
+def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
+    model = _model(spark, root)
+    return recommend.recommendation_coverage(recommend.recommendation_table(model),
+                                             model.rules)
+
+
+def temporal_split(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.temporal_split(_purchases(spark, root))
+
+
+def recommendation_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.recommendation_evaluation(_purchases(spark, root))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -18,10 +18,15 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "marketlens",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with UTC time, AQE and skew-join handling on."""
+    """Create (or reuse) a session with UTC time, AQE and skew-join handling on.
+
+    In local mode the driver is the only JVM, so it gets the memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", "12g")
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -50,6 +55,17 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+
+    Used for inputs that several later plans read (purchases, interactions,
+    model tables): they are then scanned rather than derived again, plans
+    stay small, and a lost executor recomputes from the checkpoint.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the work folder for one run's output."""
     import uuid
