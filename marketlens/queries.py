@@ -10,7 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import clickstream, exploration, quality, recommend, reports
+from marketlens import jobs
+from marketlens.plans import (
+    clickstream,
+    exploration,
+    quality,
+    recommend,
+    reports,
+    segmentation,
+)
 from marketlens.session import materialize, new_work_path
 from marketlens.sources.topic import TopicSource, read_topic, write_messages
 from marketlens.streaming import click_windows
@@ -387,3 +395,65 @@ def temporal_split(spark: SparkSession, root: str) -> DataFrame:
 
 def recommendation_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return recommend.recommendation_evaluation(_purchases(spark, root))
+
+
+# Customer segmentation.
+
+CUSTOMER_ORDER_COLUMNS = ("customer_id", "customer_state", "customer_city", "order_id",
+                          "order_purchase_timestamp", "order_value")
+
+
+def customer_orders(spark: SparkSession, root: str) -> DataFrame:
+    return segmentation.customer_orders(_wh(spark, root)).select(*CUSTOMER_ORDER_COLUMNS)
+
+
+def rfm_table(spark: SparkSession, root: str) -> DataFrame:
+    """RFM rows per delivered buyer, materialised: fences and fits read them often."""
+    return materialize(segmentation.rfm(segmentation.customer_orders(_wh(spark, root))))
+
+
+def clean_rfm(spark: SparkSession, root: str) -> DataFrame:
+    return materialize(segmentation.rfm_outlier_filter(rfm_table(spark, root)))
+
+
+def scaled_rfm(spark: SparkSession, root: str) -> DataFrame:
+    return materialize(segmentation.standardize_features(clean_rfm(spark, root))[0])
+
+
+def rfm(spark: SparkSession, root: str) -> DataFrame:
+    return segmentation.rfm(segmentation.customer_orders(_wh(spark, root)))
+
+
+def rfm_outlier_filter(spark: SparkSession, root: str) -> DataFrame:
+    return segmentation.rfm_outlier_filter(rfm_table(spark, root))
+
+
+def standardize_features(spark: SparkSession, root: str) -> DataFrame:
+    return segmentation.standardize_features(clean_rfm(spark, root))[0]
+
+
+def fit_segments(spark: SparkSession, root: str) -> DataFrame:
+    return segmentation.fit_segments(scaled_rfm(spark, root))[0]
+
+
+def sweep_k(spark: SparkSession, root: str) -> DataFrame:
+    return segmentation.sweep_k(scaled_rfm(spark, root))
+
+
+def rfm_histograms(spark: SparkSession, root: str) -> DataFrame:
+    return segmentation.rfm_histograms(rfm_table(spark, root))
+
+
+def rfm_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return segmentation.rfm_correlation(rfm_table(spark, root))
+
+
+def pca_projection(spark: SparkSession, root: str) -> DataFrame:
+    return segmentation.pca_projection(scaled_rfm(spark, root))
+
+
+def customer_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    """The segmentation job: segments, profiles and model written to a fresh
+    folder; returns the segments as written."""
+    out = new_work_path(spark, "segmentation")
+    return jobs.run_customer_segmentation(spark, root, out)
