@@ -19,6 +19,9 @@ PRODUCT_MEASURES = ("product_name_lenght", "product_description_lenght",
                     "product_photos_qty", "product_weight_g", "product_length_cm",
                     "product_height_cm", "product_width_cm")
 UNKNOWN = "unknown"
+# Staged reviews keep their raw timestamp texts under this prefix: the choice
+# between reviews sharing an id compares the texts, not the parsed times.
+RAW_TEXT_PREFIX = "_text_"
 
 
 class StagedTables:
@@ -35,6 +38,9 @@ class StagedTables:
             bad = _missing_required(table)
             self._rejected[table] = df.where(bad)
             df = df.where(~bad)
+        if table == "mkt_reviews":
+            df = df.withColumns({RAW_TEXT_PREFIX + c: F.col(c)
+                                 for c in RAW_TIMESTAMPS["mkt_reviews"]})
         df = _parse_times(df, table)
         if table == "mkt_products":
             df = stage_products(df)
@@ -136,7 +142,7 @@ def write_staging(staged: StagedTables, root: str, mode: str = "overwrite") -> N
     """Write the typed staging tables and the quarantine tables as Parquet."""
     for table, name in STAGING_NAMES.items():
         df = getattr(staged, name)
-        df = df.drop(*[c for c in (ORDINAL_FILE, ORDINAL_ROW) if c in df.columns])
+        df = df.drop(*[c for c in df.columns if c.startswith("_")])
         df.write.mode(mode).parquet(f"{root}/staging/{name}")
     for table, df in staged.rejected.items():
         df.write.mode(mode).parquet(f"{root}/quarantine/{STAGING_NAMES[table]}")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import month_name, weekday_name, whole_days
 from marketlens.operators import assign_surrogate_keys, first_per_key, insert_if_absent
-from marketlens.plans.staging import UNKNOWN, StagedTables, stage
+from marketlens.plans.staging import RAW_TEXT_PREFIX, UNKNOWN, StagedTables, stage
 from marketlens.schemas import NATURAL_KEYS, STAR_TABLES, SURROGATE_KEYS
 from marketlens.sources.raw import ORDINAL_FILE, ORDINAL_ROW, RawTables, read_raw
 
@@ -271,11 +271,10 @@ def review_rows(staged: StagedTables, orders: DataFrame, with_keys: bool = True,
     """
     known = staged.reviews.join(orders.select("order_id"), "order_id", "left_semi")
     kept = first_per_key(
-        known.withColumns({"_created_text": F.col("review_creation_date").cast("string"),
-                           "_answer_text": F.col("review_answer_timestamp").cast("string")}),
-        ["review_id"],
+        known, ["review_id"],
         ["order_id", "review_score", "review_comment_title", "review_comment_message",
-         "_created_text", "_answer_text"])
+         RAW_TEXT_PREFIX + "review_creation_date",
+         RAW_TEXT_PREFIX + "review_answer_timestamp"])
     return (kept.join(_ids(orders, "order_id", with_keys and "order_key"), "order_id")
             .select(*(["order_key"] if with_keys else []), "review_id", "order_id",
                     "review_score",
@@ -285,7 +284,7 @@ def review_rows(staged: StagedTables, orders: DataFrame, with_keys: bool = True,
 
 def build_warehouse(staged: StagedTables, load_ts: dt.datetime | None = None,
                     existing: Warehouse | None = None, with_keys: bool = True,
-                    ) -> tuple[Warehouse, Warehouse]:
+                    materialize_new: bool = False) -> tuple[Warehouse, Warehouse]:
     """Derive a batch's rows for all nine tables.
 
     Returns ``(new_rows, all_rows)``: the rows this batch inserts and the
@@ -293,7 +292,9 @@ def build_warehouse(staged: StagedTables, load_ts: dt.datetime | None = None,
     warehouse both are the full tables. Plans are built on first use.
 
     ``with_keys=False`` leaves out surrogate and foreign keys (and the load
-    stamps); reports join on natural ids and need neither.
+    stamps); reports join on natural ids and need neither. With
+    ``materialize_new`` each table's new rows are computed once, when first
+    used, so child tables resolve keys against fixed parent rows.
     """
     k = with_keys
     ts = F.lit(load_ts or dt.datetime.now()).cast("timestamp_ntz")
@@ -334,6 +335,10 @@ def build_warehouse(staged: StagedTables, load_ts: dt.datetime | None = None,
                 stored = existing.table(table) if existing is not None else None
                 rows = insert_if_absent(rows, stored, NATURAL_KEYS[table])
                 new_rows[table] = rows.select(*KEYLESS_COLUMNS[table])
+            if materialize_new:
+                from marketlens.session import materialize
+
+                new_rows[table] = materialize(new_rows[table])
         return new_rows[table]
 
     full = Warehouse(lambda table: _union(existing, table, new(table)))

@@ -22,7 +22,12 @@ from marketlens.plans import (
 from marketlens.session import materialize, new_work_path
 from marketlens.sources.topic import TopicSource, read_topic, write_messages
 from marketlens.streaming import click_windows
-from marketlens.plans.warehouse import Warehouse, warehouse_from_path, warehouse_from_raw
+from marketlens.plans.warehouse import (
+    Warehouse,
+    star_output,
+    warehouse_from_path,
+    warehouse_from_raw,
+)
 from marketlens.sources.raw import RawTables, read_raw
 
 
@@ -457,3 +462,66 @@ def customer_segmentation(spark: SparkSession, root: str) -> DataFrame:
     folder; returns the segments as written."""
     out = new_work_path(spark, "segmentation")
     return jobs.run_customer_segmentation(spark, root, out)
+
+
+# Star tables, staging and loads.
+
+def _star(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return star_output(_keyed(spark, root), table)
+
+
+def dim_customers(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root, "dim_customers")
+
+
+def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root, "dim_products")
+
+
+def dim_sellers(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root, "dim_sellers")
+
+
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root, "dim_date")
+
+
+def dim_geolocation(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root, "dim_geolocation")
+
+
+def fact_orders(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root, "fact_orders")
+
+
+def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root, "fact_order_items")
+
+
+def fact_payments(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root, "fact_payments")
+
+
+def fact_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root, "fact_reviews")
+
+
+def stage_raw_files(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the raw extracts into a fresh folder and report the counts."""
+    return jobs.stage_raw_files(spark, root, new_work_path(spark, "staging"))
+
+
+def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Load the star schema into a fresh folder and report row counts."""
+    return jobs.load_warehouse(spark, root, new_work_path(spark, "warehouse"))
+
+
+def init_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Create an empty warehouse in a fresh folder; the raw tables are not read."""
+    del root
+    return jobs.init_warehouse(spark, new_work_path(spark, "warehouse"))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """The recommendation job, exporting into a fresh folder."""
+    return jobs.run_product_recommendations(spark, root, new_work_path(spark, "recommend"))
