@@ -20,6 +20,10 @@ from marketlens.schemas import (
 )
 from marketlens.sources.raw import RawTables
 
+# Foreign keys that may be NULL: an order whose purchase time is unreadable is
+# kept with no date key. Their non-null values must still exist in the parent.
+NULLABLE_FOREIGN_KEYS = {("fact_orders", "purchase_date_key")}
+
 # Natural keys that must be unique on their own.
 UNIQUE_COLUMNS = {
     "dim_customers": "customer_id", "dim_products": "product_id",
@@ -75,8 +79,9 @@ def check_constraints(wh: Warehouse) -> DataFrame:
                                df.agg(F.count_if(F.length(col) > limit).alias("v"))))
     for (child, col), (parent, pcol) in FOREIGN_KEYS.items():
         c = wh.table(child)
-        parts.append(_rule(child, "not_null", col,
-                           c.agg(F.count_if(F.col(col).isNull()).alias("v"))))
+        if (child, col) not in NULLABLE_FOREIGN_KEYS:
+            parts.append(_rule(child, "not_null", col,
+                               c.agg(F.count_if(F.col(col).isNull()).alias("v"))))
         p = wh.table(parent).select(F.col(pcol).alias(col))
         missing = c.where(F.col(col).isNotNull()).join(p, col, "left_anti")
         parts.append(_rule(child, "foreign_key", col,

@@ -37,8 +37,8 @@ class TopicSource:
             raise ValueError("a topic source needs a path or Kafka servers")
         if self.path.endswith(".parquet") and not os.path.isdir(self.path):
             folder, name = os.path.split(self.path)
-            return folder, {"pathGlobFilter": name}
-        return self.path, {}
+            return folder, {**self.options, "pathGlobFilter": name}
+        return self.path, dict(self.options)
 
 
 def _kafka_columns(df: DataFrame) -> DataFrame:

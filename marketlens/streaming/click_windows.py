@@ -15,6 +15,7 @@ row per (window, event type).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,9 +70,19 @@ def run_window_stream(spark: SparkSession, source: TopicSource, sink: str, check
     return read_window_state(spark, sink)
 
 
+STATE_SCHEMA = ("window_start timestamp, window_end timestamp, event_type string, "
+                "event_count bigint, unique_customers bigint, unique_products bigint")
+
+
 def read_window_state(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest row per (window_start, event_type) across all written batches."""
-    rows = spark.read.parquet(sink)
+    """The latest row per (window_start, event_type) across all written batches
+    (empty when no batch has produced output yet)."""
+    try:
+        rows = spark.read.schema(STATE_SCHEMA + ", batch_id long").parquet(sink)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], STATE_SCHEMA)
     latest = Window.partitionBy("window_start", "event_type").orderBy(
         F.col("batch_id").desc())
     return (rows.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
