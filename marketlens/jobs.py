@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.plans import quality, recommend, segmentation, staging
-from marketlens.plans.warehouse import Warehouse, build_warehouse, warehouse_from_path
+from marketlens.plans.warehouse import (
+    Warehouse,
+    build_all,
+    build_warehouse,
+    warehouse_from_path,
+)
 from marketlens.schemas import RAW_SCHEMAS, STAR_TABLES
 from marketlens.session import materialize
 from marketlens.sources import artifacts, star
@@ -111,6 +116,7 @@ def load_batch(spark: SparkSession, raw: RawTables, root: str,
     existing = star.read_star(spark, root)
     staged = staging.stage(raw)
     new, full = build_warehouse(staged, load_ts, existing=existing, materialize_new=True)
+    build_all(new)
     quality.assert_constraints(full)
     staging.write_staging(staged, f"{root}/batches/{load_id}", mode="overwrite")
     inserted = _write_new_rows(new, root, load_id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import money, percent
@@ -39,53 +39,53 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _rule(table: str, rule: str, column: str, violations) -> DataFrame:
-    return violations.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                             F.lit(column).alias("column_name"),
-                             F.col("v").cast("long").alias("violations"))
-
-
-def _duplicated_rows(df: DataFrame, column: str) -> DataFrame:
+def _duplicated_rows(df: DataFrame, column: str) -> Column:
     """Rows whose non-null ``column`` value another row shares (a grouped count,
     combined map-side, so a hot value costs one partial row per task)."""
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(
         F.count(F.lit(1)).alias("n"))
-    return counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))
-                      .alias("v"))
+    return counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))).scalar()
+
+
+def _rule_row(table: str, rule: str, column: str, value: Column) -> Column:
+    return F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                    F.lit(column).alias("column_name"),
+                    value.cast("long").alias("violations"))
 
 
 def check_constraints(wh: Warehouse) -> DataFrame:
     """One row per rule: primary key, unique, not null, foreign key and length.
 
-    ``violations`` counts offending rows; a load writes only when every count
-    is zero.
+    Each table is scanned once for its null and length counts; duplicate
+    counts and foreign-key misses come from grouped counts and anti-joins used
+    as scalar subqueries. ``violations`` counts offending rows; a load writes
+    only when every count is zero.
     """
     parts: list[DataFrame] = []
     for table in STAR_TABLES:
         df = wh.table(table)
         key = SURROGATE_KEYS[table]
-        nulls = df.agg(F.count_if(F.col(key).isNull()).alias("nulls"))
-        dups = _duplicated_rows(df, key)
-        parts.append(_rule(table, "primary_key", key, nulls.select(
-            (F.col("nulls") + dups.scalar()).alias("v"))))
+        rules = [_rule_row(table, "primary_key", key,
+                           F.count_if(F.col(key).isNull()) + _duplicated_rows(df, key))]
         if table in UNIQUE_COLUMNS:
             col = UNIQUE_COLUMNS[table]
-            parts.append(_rule(table, "unique", col, _duplicated_rows(df, col)))
+            rules.append(_rule_row(table, "unique", col, _duplicated_rows(df, col)))
         for col in NATURAL_KEYS[table]:
-            parts.append(_rule(table, "not_null", col,
-                               df.agg(F.count_if(F.col(col).isNull()).alias("v"))))
+            rules.append(_rule_row(table, "not_null", col, F.count_if(F.col(col).isNull())))
+        for (child, col), (parent, pcol) in FOREIGN_KEYS.items():
+            if child != table:
+                continue
+            if (child, col) not in NULLABLE_FOREIGN_KEYS:
+                rules.append(_rule_row(table, "not_null", col,
+                                       F.count_if(F.col(col).isNull())))
+            known = wh.table(parent).select(F.col(pcol).alias(col))
+            missing = (df.select(col).where(F.col(col).isNotNull())
+                       .join(known, col, "left_anti").agg(F.count(F.lit(1))).scalar())
+            rules.append(_rule_row(table, "foreign_key", col, F.max(F.lit(0)) + missing))
         for col, limit in LENGTH_LIMITS.get(table, {}).items():
-            parts.append(_rule(table, "length", col,
-                               df.agg(F.count_if(F.length(col) > limit).alias("v"))))
-    for (child, col), (parent, pcol) in FOREIGN_KEYS.items():
-        c = wh.table(child)
-        if (child, col) not in NULLABLE_FOREIGN_KEYS:
-            parts.append(_rule(child, "not_null", col,
-                               c.agg(F.count_if(F.col(col).isNull()).alias("v"))))
-        p = wh.table(parent).select(F.col(pcol).alias(col))
-        missing = c.where(F.col(col).isNotNull()).join(p, col, "left_anti")
-        parts.append(_rule(child, "foreign_key", col,
-                           missing.agg(F.count(F.lit(1)).alias("v"))))
+            rules.append(_rule_row(table, "length", col, F.count_if(F.length(col) > limit)))
+        parts.append(df.agg(F.array(*rules).alias("r"))
+                     .select(F.explode("r").alias("r")).select("r.*"))
     return _union_all(parts)
 
 

@@ -11,7 +11,7 @@ equal scores.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -295,31 +295,47 @@ def popular_products(p: DataFrame, n: int = 100) -> DataFrame:
         "product_id", "unique_customers", "purchase_count", "category")
 
 
-@dataclass(frozen=True)
 class RecommenderModel:
-    """Everything the recommenders read, fitted on one set of purchases."""
+    """Everything the recommenders read, fitted on one set of purchases.
 
-    purchases: DataFrame
-    active: DataFrame
-    similarity: DataFrame
-    rules: DataFrame
-    popularity: DataFrame
+    Each part is computed and written to the work folder when first used, so
+    a job that needs only similarity never mines rules, and the other way
+    round.
+    """
+
+    def __init__(self, p: DataFrame, min_purchases: int = 5,
+                 max_customers: int | None = 10_000, top_pairs: int = 1000,
+                 min_support: float = 0.001, min_lift: float = 1.5, n: int = 10):
+        self.purchases = materialize(p, "purchases")
+        self._args = (min_purchases, max_customers, top_pairs, min_support, min_lift, n)
+
+    @cached_property
+    def active(self) -> DataFrame:
+        min_purchases, max_customers = self._args[:2]
+        return materialize(active_purchases(self.purchases, min_purchases, max_customers),
+                           "active_purchases")
+
+    @cached_property
+    def similarity(self) -> DataFrame:
+        return materialize(item_similarity(interactions(self.active)), "similarity")
+
+    @cached_property
+    def rules(self) -> DataFrame:
+        top_pairs, min_support, min_lift = self._args[2:5]
+        return materialize(association_rules(pair_counts(baskets(self.purchases)), top_pairs,
+                                             min_support, min_lift), "rules")
+
+    @cached_property
+    def popularity(self) -> DataFrame:
+        return materialize(popularity_scores(self.purchases, self._args[5]), "popularity")
 
 
 def fit_recommender(p: DataFrame, min_purchases: int = 5, max_customers: int | None = 10_000,
                     top_pairs: int = 1000, min_support: float = 0.001,
                     min_lift: float = 1.5, n: int = 10) -> RecommenderModel:
-    """Fit similarity, rules and popularity on purchases ``p``.
-
-    The purchases and each fitted table are materialised once, since scoring
-    reads them several times.
-    """
-    p = materialize(p)
-    active = materialize(active_purchases(p, min_purchases, max_customers))
-    sim = materialize(item_similarity(interactions(active)))
-    rules = materialize(association_rules(pair_counts(baskets(p)), top_pairs, min_support,
-                                          min_lift))
-    return RecommenderModel(p, active, sim, rules, materialize(popularity_scores(p, n)))
+    """Similarity, rules and popularity over purchases ``p`` (built on first use)."""
+    return RecommenderModel(p, min_purchases, max_customers, top_pairs, min_support,
+                            min_lift, n)
 
 
 def _scored(model: RecommenderModel, owned: DataFrame, method: str) -> DataFrame:

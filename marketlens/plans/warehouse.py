@@ -102,18 +102,17 @@ class Warehouse:
     def items(self) -> list[tuple[str, DataFrame]]:
         return [(name, self.table(name)) for name in STAR_TABLES]
 
-    def checkpoint(self) -> Warehouse:
-        """Materialise every table once in the session's checkpoint folder.
+    def materialize(self) -> Warehouse:
+        """Write every table once to the shared work folder and read it back.
 
         Plans that read all nine tables several times (constraint checks,
-        counts, writes) then scan the materialised rows instead of deriving
-        them again, and lineage is cut so a lost executor recomputes from the
-        checkpoint rather than from the raw extracts.
+        counts) then scan the written rows instead of deriving them again.
+        For a derived warehouse build it with ``materialize_new`` so that
+        child tables also read their parents' written rows.
         """
-        from marketlens.session import work_dir
+        from marketlens.session import materialize
 
-        work_dir(self.table("dim_customers").sparkSession)
-        return Warehouse({name: df.checkpoint(eager=True) for name, df in self.items()})
+        return Warehouse({name: materialize(df, name) for name, df in self.items()})
 
 
 def _stamp(df: DataFrame, load_ts: Column, updated: bool) -> DataFrame:
@@ -338,17 +337,39 @@ def build_warehouse(staged: StagedTables, load_ts: dt.datetime | None = None,
             if materialize_new:
                 from marketlens.session import materialize
 
-                new_rows[table] = materialize(new_rows[table])
+                new_rows[table] = materialize(new_rows[table], table)
         return new_rows[table]
 
     full = Warehouse(lambda table: _union(existing, table, new(table)))
     return Warehouse(new), full
 
 
+# Tables in dependency order: each level needs only the levels before it.
+LOAD_LEVELS: tuple[tuple[str, ...], ...] = (
+    ("dim_customers", "dim_products", "dim_sellers", "dim_date", "dim_geolocation"),
+    ("fact_orders",),
+    ("fact_order_items", "fact_payments", "fact_reviews"),
+)
+
+
+def build_all(wh: Warehouse, workers: int = 5) -> Warehouse:
+    """Build every table of ``wh`` level by level, the tables of one level as
+    concurrent Spark jobs (they share no input). Useful when tables are
+    materialised on first use, as in loads."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for level in LOAD_LEVELS:
+            list(pool.map(wh.table, level))
+    return wh
+
+
 def warehouse_from_raw(raw: RawTables, load_ts: dt.datetime | None = None,
-                       with_keys: bool = True) -> Warehouse:
-    """The star schema derived lazily from raw extracts (nothing is written)."""
-    return build_warehouse(stage(raw), load_ts, with_keys=with_keys)[1]
+                       with_keys: bool = True, materialize_new: bool = False) -> Warehouse:
+    """The star schema derived lazily from raw extracts (written to the work
+    folder table by table only with ``materialize_new``)."""
+    return build_warehouse(stage(raw), load_ts, with_keys=with_keys,
+                           materialize_new=materialize_new)[1]
 
 
 def warehouse_from_path(spark: SparkSession, raw_root: str,

@@ -24,6 +24,7 @@ from marketlens.sources.topic import TopicSource, read_topic, write_messages
 from marketlens.streaming import click_windows
 from marketlens.plans.warehouse import (
     Warehouse,
+    build_all,
     star_output,
     warehouse_from_path,
     warehouse_from_raw,
@@ -31,14 +32,38 @@ from marketlens.plans.warehouse import (
 from marketlens.sources.raw import RawTables, read_raw
 
 
+# Lazily derived star schemas per (session, raw folder). Only DataFrame plans
+# are kept, never results: every job still scans the raw files when it runs.
+# Building the plan takes a few hundred Py4J calls, which would otherwise be
+# repeated by every report over the same folder. Call ``clear_plans`` after
+# replacing files under a folder that a session has already read.
+_PLANS: dict[tuple[int, str, bool], Warehouse] = {}
+
+
+def clear_plans() -> None:
+    """Forget the cached star-schema plans."""
+    _PLANS.clear()
+
+
 def _wh(spark: SparkSession, root: str) -> Warehouse:
     """Star tables without surrogate keys, which reports do not use."""
-    return warehouse_from_path(spark, root, with_keys=False)
+    key = (id(spark), root, False)
+    if key not in _PLANS:
+        _PLANS[key] = warehouse_from_path(spark, root, with_keys=False)
+    return _PLANS[key]
 
 
 def _keyed(spark: SparkSession, root: str) -> Warehouse:
     """Star tables with surrogate keys, as a load writes them."""
-    return warehouse_from_path(spark, root)
+    key = (id(spark), root, True)
+    if key not in _PLANS:
+        _PLANS[key] = warehouse_from_path(spark, root)
+    return _PLANS[key]
+
+
+def _materialized(spark: SparkSession, root: str) -> Warehouse:
+    """Keyed star tables written once to the work folder, parents before children."""
+    return build_all(warehouse_from_raw(read_raw(spark, root), materialize_new=True))
 
 
 # Reports over the star schema.
@@ -213,7 +238,7 @@ def delivery_time_stats(spark: SparkSession, root: str) -> DataFrame:
 # Warehouse health and data quality.
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_constraints(_keyed(spark, root).checkpoint())
+    return quality.check_constraints(_materialized(spark, root))
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -226,7 +251,7 @@ def orphan_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_warehouse_monitor(spark: SparkSession, root: str) -> DataFrame:
-    return quality.daily_warehouse_monitor(_keyed(spark, root).checkpoint())
+    return quality.daily_warehouse_monitor(_materialized(spark, root))
 
 
 def order_load_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -55,15 +55,18 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared work folder and
+    read it back, cutting the lineage.
 
     Used for inputs that several later plans read (purchases, interactions,
-    model tables): they are then scanned rather than derived again, plans
-    stay small, and a lost executor recomputes from the checkpoint.
+    model tables, a load's new rows): they are then scanned rather than
+    derived again, plans stay small, a lost executor re-reads the files, and
+    the scan carries real sizes for the planner's join choice.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
