@@ -144,6 +144,21 @@ def _union(existing: Warehouse | None, table: str, new: DataFrame) -> DataFrame:
     return existing.table(table).select(*cols).unionByName(new)
 
 
+def copies_once(df: DataFrame, keys: list[str], filterable: tuple[str, ...] = ()
+                ) -> DataFrame:
+    """One row per natural key for extracts whose rows sharing a key are exact
+    copies (orders, order lines, payments) or whose key is unique (products,
+    translations).
+
+    Grouping on the key and the columns reports filter on lets those filters
+    reach the Parquet scan; every other column is taken from any copy, so
+    Catalyst can prune the ones a plan does not read. Copies are combined
+    map-side. Loads verify the result: the unique-key rules of
+    ``check_constraints`` reject a batch whose rows break the guarantee.
+    """
+    return df.dropDuplicates(list(keys) + list(filterable))
+
+
 def customer_rows(staged: StagedTables) -> DataFrame:
     """One row per customer_id: the smallest (unique id, zip, city, state)."""
     return first_per_key(
@@ -164,8 +179,8 @@ def product_rows(staged: StagedTables) -> DataFrame:
     The translation list is a small lookup; Spark broadcasts it when its
     measured size is under the broadcast threshold.
     """
-    translation = first_per_key(staged.translation, ["product_category_name"])
-    products = first_per_key(staged.products, ["product_id"])
+    translation = copies_once(staged.translation, ["product_category_name"])
+    products = copies_once(staged.products, ["product_id"])
     joined = products.join(translation, "product_category_name", "left")
     return joined.select(
         "product_id", "product_category_name",
@@ -218,7 +233,7 @@ def _ids(df: DataFrame, natural: str, key: str | None) -> DataFrame:
 def order_rows(staged: StagedTables, customers: DataFrame, with_keys: bool = True,
                ) -> DataFrame:
     """One row per order of a known customer, with date key and day counts."""
-    orders = first_per_key(staged.orders, ["order_id"])
+    orders = copies_once(staged.orders, ["order_id"], ("order_status",))
     known = orders.join(_ids(customers, "customer_id", with_keys and "customer_key"),
                         "customer_id")
     purchase = F.col("order_purchase_timestamp")
@@ -239,7 +254,7 @@ def order_rows(staged: StagedTables, customers: DataFrame, with_keys: bool = Tru
 def order_item_rows(staged: StagedTables, orders: DataFrame, products: DataFrame,
                     sellers: DataFrame, with_keys: bool = True) -> DataFrame:
     """One row per (order_id, order_item_id) whose order, product and seller exist."""
-    lines = first_per_key(staged.order_items, ["order_id", "order_item_id"])
+    lines = copies_once(staged.order_items, ["order_id", "order_item_id"])
     k = with_keys
     return (lines
             .join(_ids(orders, "order_id", k and "order_key"), "order_id")
@@ -254,7 +269,7 @@ def order_item_rows(staged: StagedTables, orders: DataFrame, products: DataFrame
 def payment_rows(staged: StagedTables, orders: DataFrame, with_keys: bool = True,
                  ) -> DataFrame:
     """One row per (order_id, payment_sequential) of a known order."""
-    pays = first_per_key(staged.payments, ["order_id", "payment_sequential"])
+    pays = copies_once(staged.payments, ["order_id", "payment_sequential"])
     return (pays.join(_ids(orders, "order_id", with_keys and "order_key"), "order_id")
             .select(*(["order_key"] if with_keys else []), "order_id", "payment_sequential", "payment_type",
                     "payment_installments", "payment_value"))
