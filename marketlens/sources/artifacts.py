@@ -30,7 +30,8 @@ def write_artifact(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write an artifact (Parquet by default; CSV with a header on request)."""
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
         writer.format(fmt).save(path)
 

@@ -38,7 +38,9 @@ def read_raw_csv(spark: SparkSession, path: str, table: str,
     columns are cast through double so '40.0' reads as 40.
     """
     df = (spark.read.option("header", True).option("multiLine", True)
-          .option("escape", '"').option("inferSchema", False).csv(path))
+          .option("escape", '"').option("inferSchema", False)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .csv(path))
     cols = []
     for field in RAW_SCHEMAS[table].fields:
         c = F.col(f"`{field.name}`")
