@@ -17,11 +17,12 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name -> full SQL text (warehouse views inlined as CTEs where used)."""
+def reference_sql(package: str | None = None) -> dict[str, str]:
+    """Query name -> full SQL text (warehouse views inlined as CTEs where used)
+    for the ``.sql`` files of ``package`` (this one by default)."""
     out = {}
     views = _read(WAREHOUSE_VIEWS).strip().rstrip(";")
-    for entry in resources.files(__package__).iterdir():
+    for entry in resources.files(package or __package__).iterdir():
         name = entry.name
         if not name.endswith(".sql") or name == f"{WAREHOUSE_VIEWS}.sql":
             continue
