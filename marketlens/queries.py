@@ -553,3 +553,15 @@ def init_warehouse(spark: SparkSession, root: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """The recommendation job, exporting into a fresh folder."""
     return jobs.run_product_recommendations(spark, root, new_work_path(spark, "recommend"))
+
+
+# Person-level views (customer_unique_id): one buyer record exists per order,
+# so repeat buying only shows when records are grouped by person.
+
+def repeat_customers_by_person(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.repeat_customers(_raw(spark, root), "customer_unique_id")
+
+
+def rfm_by_person(spark: SparkSession, root: str) -> DataFrame:
+    orders = segmentation.customer_orders(_wh(spark, root))
+    return segmentation.rfm(orders, identity="customer_unique_id")
