@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import money, percent
+from marketlens.functions import money
 from marketlens.plans.reports import warehouse_metrics
 from marketlens.plans.warehouse import Warehouse
 from marketlens.schemas import (
@@ -184,5 +184,5 @@ def item_load_stats(wh: Warehouse) -> DataFrame:
 __all__ = [
     "assert_constraints", "check_constraints", "daily_warehouse_monitor",
     "item_load_stats", "order_load_stats", "orders_on_day", "orphan_counts",
-    "percent", "table_counts",
+    "table_counts",
 ]
