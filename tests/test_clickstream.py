@@ -31,6 +31,8 @@ def _messages(spark, payloads, start=0):
 
 
 def test_malformed_messages_keep_null_fields(spark):
+    # Made-up payloads for the test, deliberately broken: truncated JSON,
+    # 'null', empty text, an HTML error page and a bad event time.
     payloads = [_event(1, "2023-11-24T00:00:05.123456"), "{bad", "null", "",
                 "<html>gateway timeout</html>", _event(2, "bad time"),
                 json.dumps({"event_type": "VIEW", "timestamp": "2023-11-24 00:00:07"})]
@@ -60,6 +62,7 @@ def test_windows_are_epoch_aligned_and_exact(spark):
 
 
 def test_published_messages_parse_back(spark):
+    # Made-up events plus two deliberately broken payloads.
     payloads = [_event(1, "2023-11-24T00:00:05", "purchase", price=12.5, quantity=2),
                 _event(2, "2023-11-24T00:00:06"), "{bad", "null"]
     msgs = _messages(spark, payloads)
