@@ -2,6 +2,7 @@
 
 from marketlens.functions.columns import (
     floor_days,
+    local_time,
     money,
     month_name,
     parse_timestamp,
@@ -14,6 +15,7 @@ from marketlens.functions.columns import (
 
 __all__ = [
     "floor_days",
+    "local_time",
     "money",
     "month_name",
     "parse_timestamp",

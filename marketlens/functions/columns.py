@@ -59,6 +59,12 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(_col(part).cast("double") * F.lit(100.0), _col(whole).cast("double"))
 
 
+def local_time(value) -> Column:
+    """A ``timestamp_ntz`` literal of a Python datetime, built from its text so
+    that no session or machine time zone is applied."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def month_name(d: Column | str) -> Column:
     """English month name right-padded with blanks to nine characters."""
     return F.rpad(F.date_format(_col(d), "MMMM"), 9, " ")

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import money
+from marketlens.functions import local_time, money
 from marketlens.plans.reports import warehouse_metrics
 from marketlens.plans.warehouse import Warehouse
 from marketlens.schemas import (
@@ -158,9 +158,9 @@ def orders_on_day(wh: Warehouse, day: dt.date | None = None) -> DataFrame:
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
     ts = F.col("order_purchase_timestamp")
-    hits = wh.fact_orders.where(
-        (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
-    return hits.agg(F.lit(day).alias("day"), F.count(F.lit(1)).alias("orders"))
+    hits = wh.fact_orders.where((ts >= local_time(start)) & (ts < local_time(end)))
+    return hits.agg(F.lit(day.isoformat()).cast("date").alias("day"),
+                    F.count(F.lit(1)).alias("orders"))
 
 
 def order_load_stats(wh: Warehouse) -> DataFrame:

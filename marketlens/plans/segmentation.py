@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions import floor_days, percent
+from marketlens.functions import floor_days, local_time, percent
 from marketlens.operators import exact_quantiles, rows_at_ranks
 from marketlens.plans import kmeans
 from marketlens.plans.reports import DELIVERED
@@ -99,7 +99,7 @@ def rfm(orders: DataFrame, identity: str = "customer_id",
     if as_of is None:
         ref = orders.agg(F.max(ts) + F.expr("INTERVAL 1 DAY")).scalar()
     else:
-        ref = F.lit(as_of).cast("timestamp_ntz")
+        ref = local_time(as_of)
     key = _newest_first(ts, F.col("order_id"))
     agg = orders.groupBy(F.col(identity).alias("customer_id")).agg(
         F.max(ts).alias("last"),

@@ -19,7 +19,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions import month_name, weekday_name, whole_days
+from marketlens.functions import local_time, month_name, weekday_name, whole_days
 from marketlens.operators import assign_surrogate_keys, first_per_key, insert_if_absent
 from marketlens.plans.staging import RAW_TEXT_PREFIX, UNKNOWN, StagedTables, stage
 from marketlens.schemas import NATURAL_KEYS, STAR_TABLES, SURROGATE_KEYS
@@ -311,7 +311,7 @@ def build_warehouse(staged: StagedTables, load_ts: dt.datetime | None = None,
     used, so child tables resolve keys against fixed parent rows.
     """
     k = with_keys
-    ts = F.lit(load_ts or dt.datetime.now()).cast("timestamp_ntz")
+    ts = local_time(load_ts or dt.datetime.now())
     new_rows: dict[str, DataFrame] = {}
 
     def candidates(table: str) -> DataFrame:
