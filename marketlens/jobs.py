@@ -71,7 +71,7 @@ def init_warehouse(spark: SparkSession, root: str, reset: bool = False) -> DataF
     rows = []
     for table in STAR_TABLES:
         star.create_star_table(spark, root, table, STAR_COMMENTS.get(table), replace=reset)
-        rows.append((table, "star", len(star.star_schema(table).fields)))
+        rows.append((table, "star", len(star.star_schema(spark, table).fields)))
     empty = RawTables(lambda t: spark.createDataFrame([], _staging_input_schema(t)))
     staged = staging.stage(empty)
     for table, name in staging.STAGING_NAMES.items():

@@ -9,7 +9,6 @@ add nothing twice.
 from __future__ import annotations
 
 import json
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +20,20 @@ from marketlens.schemas import RAW_SCHEMAS, STAR_TABLES
 LOAD_COLUMN = "load_id"
 
 
-@cache
-def _star_schema_json(table: str) -> str:
+_SCHEMAS: dict[str, str] = {}
+
+
+def _star_schema_json(spark: SparkSession, table: str) -> str:
+    if table not in _SCHEMAS:
+        _SCHEMAS[table] = _derive_schema_json(spark, table)
+    return _SCHEMAS[table]
+
+
+def _derive_schema_json(spark: SparkSession, table: str) -> str:
     from marketlens.plans.warehouse import Warehouse, build_warehouse
     from marketlens.plans.staging import stage
     from marketlens.sources.raw import ORDINAL_FILE, ORDINAL_ROW, RawTables
 
-    spark = SparkSession.getActiveSession()
-
     def empty(name: str) -> DataFrame:
         schema = RAW_SCHEMAS[name]
         if name == "mkt_geolocation":
@@ -41,14 +46,15 @@ def _star_schema_json(table: str) -> str:
     return wh.table(table).schema.json()
 
 
-def star_schema(table: str) -> T.StructType:
-    """Stored schema of a star table (load stamps and helper ids included)."""
-    return T.StructType.fromJson(json.loads(_star_schema_json(table)))
+def star_schema(spark: SparkSession, table: str) -> T.StructType:
+    """Stored schema of a star table (load stamps and helper ids included),
+    derived once from the load plan over empty extracts."""
+    return T.StructType.fromJson(json.loads(_star_schema_json(spark, table)))
 
 
 def read_star_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A stored star table; a table never written reads as empty."""
-    schema = star_schema(table)
+    schema = star_schema(spark, table)
     full = T.StructType(schema.fields + [T.StructField(LOAD_COLUMN, T.StringType())])
     try:
         df = spark.read.schema(full).parquet(f"{root}/{table}")
@@ -69,7 +75,7 @@ def create_star_table(spark: SparkSession, root: str, table: str,
                       comments: dict[str, str] | None = None, replace: bool = False) -> None:
     """Write an empty star table carrying its schema and column comments."""
     fields = []
-    for f in star_schema(table).fields:
+    for f in star_schema(spark, table).fields:
         meta = dict(f.metadata)
         if comments and f.name in comments:
             meta["comment"] = comments[f.name]
