@@ -90,3 +90,10 @@ def read_raw(spark: SparkSession, root: str) -> RawTables:
     """
     return RawTables(lambda t: read_raw_table(spark, root, t,
                                               with_ordinal=(t == "mkt_geolocation")))
+
+
+def read_raw_csv_tables(spark: SparkSession, paths: Mapping[str, str]) -> RawTables:
+    """All nine raw extracts from headered CSV files; ``paths`` maps each
+    table name to its file or folder. Geolocation carries its source ordinal."""
+    return RawTables(lambda t: read_raw_csv(spark, paths[t], t,
+                                            with_ordinal=(t == "mkt_geolocation")))

@@ -58,3 +58,26 @@ def test_saved_model_labels_customers_identically(spark, scratch):
         segments.select("customer_id", "cluster", "segment_name").collect())
     profiles = spark.read.parquet(f"{scratch}/cluster_profiles")
     assert profiles.agg({"size": "sum"}).first()[0] == segments.count()
+
+
+def test_whole_extract_set_from_csv_gives_the_same_report(spark, scratch):
+    from marketlens.plans import reports
+    from marketlens.plans.warehouse import warehouse_from_raw
+    from marketlens.schemas import RAW_TABLES
+    from marketlens.sources.raw import read_raw, read_raw_csv_tables
+
+    raw = read_raw(spark, data_dir("sf0.001"))
+    paths = {}
+    for table in RAW_TABLES:
+        df = raw.table(table)
+        df = df.drop(*[c for c in df.columns if c.startswith("_")])
+        paths[table] = f"{scratch}/{table}"
+        (df.coalesce(1).write.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(paths[table]))
+    from_csv = warehouse_from_raw(read_raw_csv_tables(spark, paths), with_keys=False)
+    from_parquet = warehouse_from_raw(raw, with_keys=False)
+    assert (reports.delivered_category_revenue(from_csv).collect()
+            == reports.delivered_category_revenue(from_parquet).collect())
+    assert (sorted(from_csv.dim_geolocation.collect())
+            == sorted(from_parquet.dim_geolocation.collect()))
