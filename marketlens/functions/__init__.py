@@ -7,8 +7,6 @@ from marketlens.functions.columns import (
     month_name,
     parse_timestamp,
     percent,
-    round_half_up,
-    valid_timestamp_text,
     weekday_name,
     whole_days,
 )
@@ -20,8 +18,6 @@ __all__ = [
     "month_name",
     "parse_timestamp",
     "percent",
-    "round_half_up",
-    "valid_timestamp_text",
     "weekday_name",
     "whole_days",
 ]

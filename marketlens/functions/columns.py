@@ -18,11 +18,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def valid_timestamp_text(c: Column | str) -> Column:
-    """True when the text is 'YYYY-MM-DD HH:MM:SS' naming a real calendar time."""
-    return parse_timestamp(c).isNotNull()
-
-
 def parse_timestamp(c: Column | str) -> Column:
     """Strict parse to timestamp_ntz; any other non-null text becomes NULL.
 
@@ -44,11 +39,6 @@ def floor_days(start: Column | str, end: Column | str) -> Column:
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
 
 
-def round_half_up(c: Column | str, scale: int = 2) -> Column:
-    """Round half away from zero (Spark's ``round`` on decimals and doubles)."""
-    return F.round(_col(c), scale)
-
-
 def money(c: Column | str, precision: int = 20, scale: int = 2) -> Column:
     """Round half up and cast to ``decimal(precision, scale)``."""
     return F.round(_col(c), scale).cast(f"decimal({precision},{scale})")

@@ -1,12 +1,12 @@
 """Reusable DataFrame operators: first row per key, surrogate keys, top-k,
-shares and exact quantiles. Each one is a plain composition of DataFrame calls
+co-occurrence pairs and exact quantiles. Each one is a plain composition of DataFrame calls
 that partitions by its keys and keeps any per-key state bounded."""
 
 from marketlens.operators.dedup import first_per_key, insert_if_absent
 from marketlens.operators.keys import assign_surrogate_keys
 from marketlens.operators.pairs import group_item_pairs
 from marketlens.operators.quantiles import exact_quantiles, rows_at_ranks
-from marketlens.operators.topk import top_k, with_share
+from marketlens.operators.topk import top_k
 
 __all__ = [
     "assign_surrogate_keys",
@@ -16,5 +16,4 @@ __all__ = [
     "insert_if_absent",
     "rows_at_ranks",
     "top_k",
-    "with_share",
 ]

@@ -1,11 +1,10 @@
-"""Top-k with a deterministic tie-break, and shares of a grand total."""
+"""Top-k with a deterministic tie-break."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def top_k(df: DataFrame, n: int | None, order: Sequence[Column]) -> DataFrame:
@@ -16,17 +15,3 @@ def top_k(df: DataFrame, n: int | None, order: Sequence[Column]) -> DataFrame:
     """
     ordered = df.orderBy(*order)
     return ordered if n is None else ordered.limit(n)
-
-
-def with_share(df: DataFrame, part: str, total_of: DataFrame, total_expr: Column,
-               name: str, scale: int | None = None) -> DataFrame:
-    """Add ``name`` = 100 * part / total, the total taken from ``total_of``.
-
-    The total is a one-row aggregate used as a scalar subquery, so grouped
-    rows are never pulled into a single partition to compute it.
-    """
-    total = total_of.agg(total_expr.alias("_total")).scalar()
-    share = F.try_divide(F.col(part) * F.lit(100), total)
-    if scale is not None:
-        share = F.round(share, scale)
-    return df.withColumn(name, share)
