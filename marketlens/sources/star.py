@@ -73,17 +73,27 @@ def append_star_table(df: DataFrame, root: str, table: str, load_id: str) -> Non
 
 def create_star_table(spark: SparkSession, root: str, table: str,
                       comments: dict[str, str] | None = None, replace: bool = False) -> None:
-    """Write an empty star table carrying its schema and column comments."""
+    """Create an empty star table carrying its schema and column comments.
+
+    The table gets an ``load_id=init`` partition holding one empty Parquet
+    file, whose footer keeps the schema and comments. An existing table is
+    kept unless ``replace`` is set, which first empties the table path with
+    Spark's overwrite.
+    """
     fields = []
     for f in star_schema(spark, table).fields:
         meta = dict(f.metadata)
         if comments and f.name in comments:
             meta["comment"] = comments[f.name]
         fields.append(T.StructField(f.name, f.dataType, True, meta))
-    schema = T.StructType(fields + [T.StructField(LOAD_COLUMN, T.StringType())])
-    mode = "overwrite" if replace else "ignore"
-    spark.createDataFrame([], schema).write.mode(mode).partitionBy(LOAD_COLUMN).parquet(
-        f"{root}/{table}")
+    schema = T.StructType(fields)
+    path = f"{root}/{table}"
+    if replace:
+        full = T.StructType(fields + [T.StructField(LOAD_COLUMN, T.StringType())])
+        (spark.createDataFrame([], full).write.mode("overwrite").partitionBy(LOAD_COLUMN)
+         .parquet(path))
+    spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(
+        f"{path}/{LOAD_COLUMN}=init")
 
 
 def read_star(spark: SparkSession, root: str):

@@ -49,3 +49,16 @@ def test_batches_then_rerun_equal_one_load(spark, scratch):
         assert df.select(*NATURAL_KEYS[table]).distinct().count() == df.count()
     violations = quality.check_constraints(b).where(F.col("violations") > 0).collect()
     assert violations == []
+
+
+def test_init_creates_empty_commented_tables(spark, scratch):
+    listing = {r.table_name: r for r in jobs.init_warehouse(spark, scratch).collect()}
+    assert set(STAR_TABLES) <= set(listing)
+    wh = star.read_star(spark, scratch)
+    for table in STAR_TABLES:
+        assert wh.table(table).count() == 0
+    orders = spark.read.parquet(f"{scratch}/fact_orders")
+    comment = orders.schema["delivery_time_days"].metadata.get("comment", "")
+    assert "truncated" in comment
+    staged = spark.read.parquet(f"{scratch}/staging/orders")
+    assert dict(staged.dtypes)["order_purchase_timestamp"] == "timestamp_ntz"
