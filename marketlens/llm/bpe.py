@@ -39,8 +39,8 @@ def byte_characters() -> list[str]:
     return [chr(b if b in plain else next(free)) for b in range(256)]
 
 
-class _Pieces(dict):
-    """Ids of pieces as bytes, filled as they are asked for."""
+class Pieces(dict):
+    """Ids of pieces as bytes, worked out when first asked for. Forgets all when full."""
 
     def __init__(self, encode):
         super().__init__()
@@ -70,7 +70,7 @@ class Codec:
         self.markers = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))))
         names = {**{i: t for t, i in self.ids.items()}, **{i: t for t, i in self.special.items()}}
         self.tokens = [names.get(i, "") for i in range(max(names) + 1)]
-        self.pieces = _Pieces(self.encode_piece)
+        self.pieces = Pieces(self.encode_piece)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit integers."""

@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, licences, mixing, near_duplicates, pseudonyms, quality, secrets, sharding
+from marketlens.llm import (
+    bpe,
+    language_model,
+    licences,
+    mixing,
+    near_duplicates,
+    pseudonyms,
+    quality,
+    search,
+    secrets,
+    sharding,
+)
 
 #: Documents are placed on this many shards.
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -42,6 +53,20 @@ def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
     return pseudonyms.pseudonym_report(documents(spark, root), pseudonym_key(spark))
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable plain word counts and a language model find each document."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return language_model.score_documents(documents(spark, root), ranks)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for every twentieth document as a query: one row
+    per query and document found."""
+    docs = documents(spark, root)
+    queries = docs.filter(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.search(docs, queries)
+
+
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Where texts hold passwords, keys and tokens."""
     return secrets.secret_report(documents(spark, root))
