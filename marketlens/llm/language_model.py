@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import attention
 from marketlens.llm.attention import Model
-from marketlens.llm.bpe import Pieces
-from marketlens.llm.text import Words, slices, text_bytes
+from marketlens.llm.text import Words, ragged, slices, text_bytes
 from marketlens.session import materialize
 
 #: Every seventh id, by checksum, is held out.
@@ -37,12 +36,13 @@ FOLDS, HELD_OUT = 7, 2
 #: Words whose counts every task holds.
 FREQUENT = 300_000
 #: Each round fits on one of SHARES runs of RUN words of every training document.
-ROUNDS, SHARES, RUN = 2, 8, 40
+ROUNDS, SHARES, RUN = 2, 16, 40
 #: Weight of the subwords' probability against that of the whole word.
 SUBWORDS = 0.5
 #: The vocabulary's pattern for cutting text.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LONGEST = 64
+#: Words of more bytes than this are encoded in parts.
+LONGEST = 400
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -58,23 +58,30 @@ class Subwords:
         #: One row that flags the ids which begin a word.
         self.opens = np.zeros((1, self.end + 1), bool)
         self.opens[0, [rank for token, rank in table.items() if token.startswith(b" ")]] = True
-        self.words = Pieces(self._encode)
-
-    def _encode(self, word: bytes) -> bytes:
-        text = " " + word.decode()
-        ids = [i for k in range(0, len(text), LONGEST) for i in self.library.encode_ordinary(text[k:k + LONGEST])]
-        return np.array(ids, np.uint16).tobytes()
 
     def encode(self, data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words one after the other, and how many each word has."""
+        """The ids of all words one after the other, and how many each word has.
+
+        Each distinct word is encoded once, all in one text with a space before
+        each, so that the ids which begin with a space tell the words apart."""
         _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        spans = zip(words.starts[first].tolist(), words.ends[first].tolist())
-        known = [self.words[data[a:b].tobytes()] for a, b in spans]
-        sizes = np.array([len(ids) // 2 for ids in known], np.int64)
-        ids = np.frombuffer(b"".join(known), np.uint16)
-        counts = sizes[which]
-        shift = (np.cumsum(sizes) - sizes)[which] - (np.cumsum(counts) - counts)
-        return ids[np.repeat(shift, counts) + np.arange(counts.sum())].astype(np.int64), counts
+        starts, ends = words.starts[first], words.ends[first]
+        sizes = ends - starts
+        text = np.full(sizes.sum() + len(sizes), 32, np.uint8)
+        text[ragged(np.cumsum(sizes + 1) - sizes, sizes)] = data[ragged(starts, sizes)]
+        ids = np.array(self.library.encode_ordinary(text.tobytes().decode()), np.int64)
+        at = np.flatnonzero(self.opens[0, ids])
+        if len(at) != len(first) or sizes.max() > LONGEST:
+            # A very long word, or one with white space of other kinds at its edge.
+            each = [self._encode(data[a:b].tobytes().decode()) for a, b in zip(starts, ends)]
+            ids, at = np.concatenate(each), np.cumsum([0, *map(len, each[:-1])])
+        sizes = np.diff(np.append(at, len(ids)))
+        return ids[ragged(at[which], sizes[which])], sizes[which]
+
+    def _encode(self, word: str) -> np.ndarray:
+        text = " " + word
+        return np.array([i for k in range(0, len(text), LONGEST)
+                         for i in self.library.encode_ordinary(text[k:k + LONGEST])], np.int64)
 
 
 @lru_cache(maxsize=2)

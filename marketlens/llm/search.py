@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.text import Words, slices, text_bytes
+from marketlens.llm.text import Words, ragged, slices, text_bytes
 from marketlens.session import materialize
 
 K1, B = 1.2, 0.75
@@ -95,11 +95,6 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["query_id", "term"])
 
 
-def _ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """All places of runs that begin at ``starts``."""
-    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-
-
 class Shard:
     """One row of the index, ready to be searched."""
 
@@ -121,7 +116,7 @@ class Shard:
         self.most = np.maximum.reduceat(self.gains, self.runs) if len(block) else self.gains
         self.places = np.searchsorted(self.runs, places)
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float = -1.0) -> list[tuple[float, int]]:
         """The k best ``(score, id)`` among documents that share a word with the
         query, ties by id."""
         at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
@@ -130,20 +125,20 @@ class Shard:
         if not len(at):
             return []
         counts = self.places[at + 1] - self.places[at]
-        runs = _ragged(self.places[at], counts)
+        runs = ragged(self.places[at], counts)
         weights, blocks = np.repeat(weights, counts), self.blocks[runs]
         bounds = np.bincount(blocks, weights=weights * self.most[runs]) * (1 + 1e-6)
         order = np.argsort(-bounds, kind="stable")
         order = order[bounds[order] > 0]
         best_docs, best = np.zeros(0, np.int64), np.zeros(0)
-        start, step, enough = 0, 4, -1.0
+        start, step, enough = 0, 4, least
         while start < len(order) and bounds[order[start]] >= enough:
             take = order[start:start + step]
             chosen = np.zeros(len(bounds), bool)
             chosen[take[bounds[take] >= enough]] = True
             mine = np.flatnonzero(chosen[blocks])
             sizes = self.sizes[runs[mine]]
-            postings = _ragged(self.runs[runs[mine]], sizes)
+            postings = ragged(self.runs[runs[mine]], sizes)
             docs = self.docs[postings]
             low = docs.min()
             scores = np.bincount(docs - low, weights=self.gains[postings] * np.repeat(weights[mine], sizes))

@@ -68,6 +68,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All places of runs that begin at ``starts``."""
+    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+
+
 class Words:
     """Hash, document and byte span of every word of a column of texts."""
 
