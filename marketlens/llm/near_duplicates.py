@@ -30,6 +30,8 @@ SIMILAR = 0.8
 #: At similarity 0.8, two documents share one of these bands but for one case
 #: in 150,000, and ten of them on average.
 BANDS, ROWS = 30, 5
+#: Bits of the filter for texts to compare (16 MB), and of each of its rows.
+FILTER_BITS, PAGE_BITS = 1 << 27, 1 << 15
 
 
 def _counted(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,10 +126,21 @@ def _candidates(members: DataFrame) -> DataFrame:
     return members.join(buckets, "key").filter("node != centre").select("node", "centre").distinct()
 
 
+def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ``node`` is wanted, and few others: a bitmap of hashes
+    with a fixed size keeps most texts out of the shuffle that follows."""
+    place = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    page, bit = F.floor(place / PAGE_BITS).alias("page"), place % PAGE_BITS
+    pages = wanted.groupBy(page).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substr("bits", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.select("*", page, bit.cast("int").alias("bit")).join(F.broadcast(pages), "page") \
+        .filter(F.getbit(byte, F.col("bit") % 8) == 1).drop("page", "bits", "bit")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs with their true similarity."""
     wanted = pairs.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
-    texts = materialize(docs.select("node", "text").join(wanted, "node").dropDuplicates(["node"]), "texts")
+    texts = materialize(_likely(docs.select("node", "text"), wanted).join(wanted, "node").dropDuplicates(["node"]), "texts")
     both = pairs.join(texts, "node").join(
         texts.select(F.col("node").alias("centre"), F.col("text").alias("centre_text")), "centre")
     return materialize(both.select("node", "centre", "text", "centre_text").mapInArrow(
