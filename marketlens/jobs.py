@@ -136,8 +136,9 @@ def load_warehouse(spark: SparkSession, raw_root: str, root: str,
 
 def reload_warehouse(spark: SparkSession, raw: RawTables, root: str,
                      load_ts: dt.datetime | None = None) -> DataFrame:
-    """Load a further batch into an existing star schema (insert-only)."""
-    return load_batch(spark, raw, root, load_ts)
+    """Load a further batch into an existing star schema (insert-only); returns one
+    row per star table."""
+    return load_batch(spark, raw, root, load_ts).where(F.col("table_name") != "total")
 
 
 # Recommendations.

@@ -1,152 +1,76 @@
-"""Exact order statistics by distributed selection.
+"""Exact order statistics from counts of distinct values.
 
 Spark's ``percentile`` keeps every distinct value of a group in one task's
-memory, and a global ``row_number`` sorts everything in one task. Here a rank
-is found the way a distributed quickselect would: approximate bucket
-boundaries of the leading sort column (``percentile_approx``, a fixed-size
-sketch) split the candidates into at most ``buckets`` ranges, one aggregate
-counts each range, and only the range holding the wanted rank survives to the
-next pass. Once few candidates remain they are ranked with a window. Only
-bucket counts and the selected rows reach the driver.
+memory, and a global ``row_number`` sorts everything in one task. Here equal
+rows are counted first, so a very common value is one row. The counts are
+sorted over range partitions and added up in that order, which gives every
+value the ranks it covers. Only the rows asked for reach the caller.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-SMALL_ENOUGH = 100_000
-DEFAULT_BUCKETS = 64
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
-            T.DoubleType, T.DecimalType, T.DateType, T.TimestampType,
-            T.TimestampNTZType)
+from marketlens.session import materialize
 
 
-def _sort_proxy(df: DataFrame, column: str) -> Column:
-    """A numeric column whose order agrees with ``column``'s (ties allowed).
+def _ranked(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct rows of ``cols`` with ``_n`` (how often) and ``_upto`` (rows up to
+    and with them), NULLs last."""
+    order = [F.col(c).asc_nulls_last() for c in cols]
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    placed = materialize(counts.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "ranked")
+    # One row per partition is left to add up in order.
+    before = placed.groupBy("_part").agg(F.sum("_n").alias("_size")).withColumn(
+        "_before", F.coalesce(F.sum("_size").over(
+            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (placed.withColumn("_in", F.sum("_n").over(inside)).join(before, "_part")
+            .select(*cols, "_n", (F.col("_before") + F.col("_in")).alias("_upto")))
 
-    Text is compared through its first seven UTF-8 bytes, which preserves the
-    binary string order Spark uses.
-    """
-    dtype = df.schema[column].dataType
-    c = F.col(column)
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c)
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(c)
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.timestamp_diff("MICROSECOND",
-                                F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
-    if isinstance(dtype, T.BooleanType):
-        return c.cast("int")
-    if isinstance(dtype, _NUMERIC):
-        return c.cast("double") if isinstance(dtype, (T.FloatType, T.DoubleType)) else c
-    prefix = F.rpad(F.substring(F.hex(F.encode(c.cast("string"), "UTF-8")), 1, 14), 14, "0")
-    return F.conv(prefix, 16, 10).cast("decimal(20,0)")
 
-
-def rows_at_ranks(df: DataFrame, order_cols: Sequence[str], ranks: Sequence[int],
-                  small: int = SMALL_ENOUGH, buckets: int = DEFAULT_BUCKETS) -> dict:
-    """Rows at the given 0-based ranks of ``df`` sorted ascending by ``order_cols``.
-
-    NULLs must be removed beforehand or mapped to sortable values. Returns a
-    dict rank -> Row (only the ``order_cols`` fields).
-    """
-    cols = list(order_cols)
-    base = df.select(*cols)
+def rows_at_ranks(df: DataFrame, order_cols: Sequence[str], ranks: Sequence[int]) -> dict:
+    """Rows at the given 0-based ranks of ``df`` sorted ascending by ``order_cols``,
+    NULLs last. Returns a dict rank -> Row of the ``order_cols`` fields."""
     wanted = sorted(set(ranks))
-    if base.count() <= small:
-        w = Window.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
-        hits = (base.withColumn("_r", F.row_number().over(w) - 1)
-                .where(F.col("_r").isin(wanted)).collect())
-        found = {h["_r"]: h for h in hits}
-        missing = [r for r in wanted if r not in found]
-        if missing:
-            raise IndexError(f"ranks {missing} outside the input")
-        return {r: found[r] for r in wanted}
-    return {r: _select(base, cols, r, small, buckets) for r in wanted}
-
-
-def _select(df: DataFrame, cols: list[str], rank: int, small: int, buckets: int):
-    cand, offset, level = df, 0, 0
-    while True:
-        n = cand.count()
-        if n <= small or level >= len(cols):
-            w = Window.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
-            hit = (cand.withColumn("_r", F.row_number().over(w) - 1)
-                   .where(F.col("_r") == rank - offset).drop("_r").collect())
-            if hit:
-                return hit[0]
-            raise IndexError(f"rank {rank} outside the input")
-        column = cols[level]
-        proxy = _sort_proxy(cand, column)
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = cand.select(F.percentile_approx(proxy, probs, 10_000)).first()[0] or []
-        edges = sorted(set(bounds))
-        tagged = cand.withColumn("_p", proxy)
-        if edges:
-            arr = F.array(*[F.lit(e) for e in edges])
-            tagged = tagged.withColumn(
-                "_b", F.size(F.filter(arr, lambda e: e <= F.col("_p"))))
-        else:
-            tagged = tagged.withColumn("_b", F.lit(0))
-        stats = (tagged.groupBy("_b")
-                 .agg(F.count(F.lit(1)).alias("n"), F.min("_p").alias("lo"),
-                      F.max("_p").alias("hi"))
-                 .orderBy("_b").collect())
-        seen = offset
-        for row in stats:
-            if rank < seen + row["n"]:
-                break
-            seen += row["n"]
-        else:
-            raise IndexError(f"rank {rank} outside the input")
-        cand = tagged.where(F.col("_b") == row["_b"]).drop("_b", "_p")
-        offset = seen
-        if row["lo"] == row["hi"]:
-            # Every candidate shares one proxy value. For numbers and times the
-            # proxy is the value, so order by the next column. Text with a long
-            # common prefix cannot be split further by its proxy; the remaining
-            # rows are then ranked directly.
-            exact = not isinstance(cand.schema[column].dataType, T.StringType)
-            if exact or _single_value(cand, column):
-                level += 1
-            else:
-                level = len(cols)
-
-
-def _single_value(df: DataFrame, column: str) -> bool:
-    return df.select(F.count_distinct(column)).first()[0] <= 1
-
+    covers = F.filter(F.array(*[F.lit(r).cast("bigint") for r in wanted]),
+                      lambda r: (r < F.col("_upto")) & (r >= F.col("_upto") - F.col("_n")))
+    hits = (_ranked(df, order_cols).withColumn("_ranks", covers).where(F.size("_ranks") > 0)
+            .drop("_n", "_upto").collect())
+    found = {rank: hit for hit in hits for rank in hit["_ranks"]}
+    if missing := [r for r in wanted if r not in found]:
+        raise IndexError(f"ranks {missing} outside the input")
+    return found
+
+
+def grouped_quantiles(df: DataFrame, group: str, column: str, probs: Sequence[float]) -> dict:
+    """Group value -> {p: linearly interpolated quantile at p * (n - 1)}, NULLs
+    ignored, for a modest number of groups. Decimal columns stay exact."""
+    values = df.select(F.col(group).alias("g"), F.col(column).alias("v")).where(F.col("v").isNotNull())
+    sizes = sorted(((r["g"], r["count"]) for r in values.groupBy("g").count().collect()),
+                   key=lambda r: (r[0] is None, r[0]))
+    places, start = {}, 0
+    for g, n in sizes:
+        for p in probs:
+            at = Decimal(str(p)) * (n - 1)
+            low = int(at)
+            places[g, p] = (start + low, start + min(low + 1, n - 1), at - low)
+        start += n
+    if not places:
+        return {}
+    rows = rows_at_ranks(values, ["g", "v"], [r for low, high, _ in places.values() for r in (low, high)])
+    out: dict = {g: {} for g, _ in sizes}
+    for (g, p), (low, high, part) in places.items():
+        a, b = rows[low]["v"], rows[high]["v"]
+        out[g][p] = a + (b - a) * part if isinstance(a, Decimal) else float(a) + (float(b) - float(a)) * float(part)
+    return out
 
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
-                    small: int = SMALL_ENOUGH) -> dict[float, float | Decimal | None]:
-    """Linearly interpolated quantiles at positions p * (n - 1), NULLs ignored.
 
-    Decimal columns give ``Decimal`` results computed exactly.
-    """
-    values = df.select(column).where(F.col(column).isNotNull())
-    n = values.count()
-    if n == 0:
-        return {p: None for p in probs}
-    wanted = {}
-    for p in probs:
-        pos = Decimal(str(p)) * (n - 1)
-        lo = int(math.floor(pos))
-        wanted[p] = (pos, lo, min(lo + 1, n - 1))
-    ranks = {r for _, lo, hi in wanted.values() for r in (lo, hi)}
-    rows = rows_at_ranks(values, [column], sorted(ranks), small=small)
-    out = {}
-    for p, (pos, lo, hi) in wanted.items():
-        a, b = rows[lo][0], rows[hi][0]
-        frac = pos - lo
-        if isinstance(a, Decimal):
-            out[p] = a + (b - a) * frac
-        else:
-            out[p] = float(a) + (float(b) - float(a)) * float(frac)
-    return out
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> dict[float, float | Decimal | None]:
+    """Linearly interpolated quantiles of a whole column, NULLs ignored."""
+    found = grouped_quantiles(df.select(F.lit(0).alias("_all"), F.col(column).alias("_value")), "_all", "_value", probs)
+    return found.get(0, {p: None for p in probs})

@@ -13,7 +13,9 @@ from marketlens.schemas import CLICK_EVENT_SCHEMA
 
 EVENT_FIELDS = tuple(f.name for f in CLICK_EVENT_SCHEMA.fields)
 # ISO-8601 local date and time, 'T' or blank between, optional fraction.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+# Standard error of distinct counts in streams: 10% off is then five deviations away.
+SKETCH_ERROR = 0.02
 _EPOCH = "1970-01-01 00:00:00"
 
 
@@ -61,8 +63,8 @@ def event_windows(events: DataFrame, size: str = "30 seconds",
         buyers = F.count_distinct("customer_id")
         products = F.count_distinct("product_id")
     else:
-        buyers = F.approx_count_distinct("customer_id")
-        products = F.approx_count_distinct("product_id")
+        buyers = F.approx_count_distinct("customer_id", SKETCH_ERROR)
+        products = F.approx_count_distinct("product_id", SKETCH_ERROR)
     agg = timed.groupBy(F.window("event_time", size).alias("w"), "event_type").agg(
         F.count(F.lit(1)).alias("event_count"), buyers.alias("unique_customers"),
         products.alias("unique_products"))

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions import floor_days, money, parse_timestamp, percent
-from marketlens.operators import exact_quantiles, first_per_key, top_k
+from marketlens.operators import exact_quantiles, first_per_key, grouped_quantiles, top_k
 from marketlens.schemas import RAW_TABLES
 from marketlens.sources.raw import ORDINAL_FILE, ORDINAL_ROW, RawTables
 
 # Above this many distinct values a column's quartiles are found by
 # distributed selection instead of Spark's in-memory ``percentile``.
-PERCENTILE_DISTINCT_LIMIT = 1_000_000
 
 
 def _translated(raw: RawTables) -> DataFrame:
@@ -234,9 +233,7 @@ def describe_columns(raw: RawTables, table: str) -> DataFrame:
     Text columns: count, distinct, most frequent value (smallest on ties) and
     its frequency, from one grouped count of (column, value) pairs, which
     Spark combines map-side. Numeric columns: mean, sample std, min, max and
-    interpolated quartiles. Quartiles use Spark's exact ``percentile`` when a
-    column has at most ``PERCENTILE_DISTINCT_LIMIT`` distinct values (its
-    state is a map of distinct values) and distributed selection otherwise.
+    interpolated quartiles, which come from one ranking of all numeric columns.
     """
     df = raw.table(table)
     cols = _data_columns(df)
@@ -271,19 +268,11 @@ def describe_columns(raw: RawTables, table: str) -> DataFrame:
             F.count(c).alias(f"{c}__n"), F.avg(F.col(c).cast("double")).alias(f"{c}__mean"),
             F.stddev_samp(F.col(c).cast("double")).alias(f"{c}__std"),
             F.min(c).cast("double").alias(f"{c}__min"),
-            F.max(c).cast("double").alias(f"{c}__max"),
-            F.approx_count_distinct(c).alias(f"{c}__d"))]).first()
-        small = [c for c in nums if moments[f"{c}__d"] <= PERCENTILE_DISTINCT_LIMIT]
-        quart: dict[str, list] = {}
-        if small:
-            q = df.agg(*[F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75])
-                         .alias(c) for c in small]).first()
-            quart.update({c: list(q[c]) if q[c] is not None else [None] * 3 for c in small})
-        for c in nums:
-            if c not in quart:
-                qs = exact_quantiles(df.select(F.col(c).cast("double").alias(c)), c,
-                                     [0.25, 0.5, 0.75])
-                quart[c] = [qs[0.25], qs[0.5], qs[0.75]]
+            F.max(c).cast("double").alias(f"{c}__max"))]).first()
+        stacked = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in nums])).alias("p")).select("p.*")
+        found = grouped_quantiles(stacked, "c", "v", [0.25, 0.5, 0.75])
+        quart = {c: list(found[c].values()) if c in found else [None] * 3 for c in nums}
         rows = [(c, moments[f"{c}__n"], None, None, None, moments[f"{c}__mean"],
                  moments[f"{c}__std"], moments[f"{c}__min"], *quart[c],
                  moments[f"{c}__max"]) for c in nums]

@@ -14,7 +14,6 @@ from marketlens.plans.warehouse import Warehouse
 from marketlens.schemas import (
     FOREIGN_KEYS,
     LENGTH_LIMITS,
-    NATURAL_KEYS,
     STAR_TABLES,
     SURROGATE_KEYS,
 )
@@ -70,18 +69,15 @@ def check_constraints(wh: Warehouse) -> DataFrame:
         if table in UNIQUE_COLUMNS:
             col = UNIQUE_COLUMNS[table]
             rules.append(_rule_row(table, "unique", col, _duplicated_rows(df, col)))
-        for col in NATURAL_KEYS[table]:
             rules.append(_rule_row(table, "not_null", col, F.count_if(F.col(col).isNull())))
         for (child, col), (parent, pcol) in FOREIGN_KEYS.items():
             if child != table:
                 continue
-            if (child, col) not in NULLABLE_FOREIGN_KEYS:
-                rules.append(_rule_row(table, "not_null", col,
-                                       F.count_if(F.col(col).isNull())))
+            rules.append(_rule_row(table, "not_null", col, F.count_if(F.col(col).isNull())))
             known = wh.table(parent).select(F.col(pcol).alias(col))
             missing = (df.select(col).where(F.col(col).isNotNull())
                        .join(known, col, "left_anti").agg(F.count(F.lit(1))).scalar())
-            rules.append(_rule_row(table, "foreign_key", col, F.max(F.lit(0)) + missing))
+            rules.append(_rule_row(table, "foreign_key", col, F.coalesce(missing, F.lit(0))))
         for col, limit in LENGTH_LIMITS.get(table, {}).items():
             rules.append(_rule_row(table, "length", col, F.count_if(F.length(col) > limit)))
         parts.append(df.agg(F.array(*rules).alias("r"))
@@ -91,7 +87,11 @@ def check_constraints(wh: Warehouse) -> DataFrame:
 
 def assert_constraints(wh: Warehouse) -> None:
     """Raise when any constraint has violations (the gate before writing)."""
-    bad = check_constraints(wh).where(F.col("violations") > 0).collect()
+    allowed = F.lit(False)
+    for table, col in NULLABLE_FOREIGN_KEYS:
+        allowed |= ((F.col("table_name") == table) & (F.col("column_name") == col)
+                    & (F.col("rule") == "not_null"))
+    bad = check_constraints(wh).where((F.col("violations") > 0) & ~allowed).collect()
     if bad:
         detail = ", ".join(f"{r.table_name}.{r.column_name} {r.rule}={r.violations}"
                            for r in bad)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions import floor_days, local_time, percent
-from marketlens.operators import exact_quantiles, rows_at_ranks
+from marketlens.operators import exact_quantiles, grouped_quantiles
 from marketlens.plans import kmeans
 from marketlens.plans.reports import DELIVERED
 from marketlens.plans.warehouse import Warehouse
@@ -38,33 +38,33 @@ LOYAL = "Loyal Customers"
 CHURNED = "Lost/Churned"
 POTENTIAL = "Potential Loyalists"
 
-# Marketing playbook: four actions per segment name.
+# What to do with each segment, from what the other jobs store about its customers.
 PLAYBOOK: dict[str, tuple[str, str, str, str]] = {
-    VIP: ("Invite to an early-access club for new arrivals",
-          "Assign a named account contact for orders and returns",
-          "Offer free express shipping on every order",
-          "Ask for product reviews and referrals with a thank-you credit"),
-    AT_RISK: ("Send a personal win-back offer on their favourite category",
-              "Follow up on their last delivery and resolve any open issue",
-              "Offer a time-limited loyalty discount to return",
-              "Survey why they stopped ordering and act on the answer"),
-    LOYAL: ("Enrol in a points programme with tiered rewards",
-            "Recommend complementary products from recent orders",
-            "Offer bundle prices on frequently paired items",
-            "Give birthday and anniversary vouchers"),
-    CHURNED: ("Run a reactivation email series with a strong first-order discount",
-              "Show best sellers and what is new since their last visit",
-              "Ask for feedback on why they left",
-              "Suppress from costly channels if they do not respond"),
-    POTENTIAL: ("Send a welcome series introducing top categories",
-                "Offer a second-order discount",
-                "Recommend popular products in their first category",
-                "Remind them of items left in the cart"),
+    VIP: ("Mail each customer the top row of their stored recommendations",
+          "Check the constraint report first when one of their orders is missing a payment",
+          "Watch the segment's share of revenue in the segment report every month",
+          "Compare their sellers' delivery times with the delivery report"),
+    AT_RISK: ("List those whose last order arrived late and answer them one by one",
+              "Mail recommendations from the association rules of their last basket",
+              "Read the reviews they left with one or two stars",
+              "Score them again after the next load to see who came back"),
+    LOYAL: ("Show them similar products to the one they bought last",
+            "Put the strongest association rules of their categories on their start page",
+            "Track how many of them move to a higher segment at the next fit",
+            "Keep them out of discount tests as the group to compare with"),
+    CHURNED: ("Mail the popular products list once, then stop",
+              "Look up the delivery and review reports for the month of their last order",
+              "Leave them out of the data the recommendations are fitted to",
+              "Count how many order again within a quarter"),
+    POTENTIAL: ("Show the popular products of the category they bought in",
+                "Find their next likely product in the association rules",
+                "Match their clicks with their purchases to see where they stop",
+                "Score them again after every load"),
 }
-GENERIC_ACTIONS = ("Send a personalised newsletter with recommended products",
-                   "Offer a limited-time discount on the next order",
-                   "Invite to rate recent purchases",
-                   "Highlight free-shipping thresholds")
+GENERIC_ACTIONS = ("Show the popular products list",
+                   "Read the segment's row in the segment report",
+                   "Score its customers with the stored model after the next load",
+                   "Give the segment a name and actions of its own")
 
 
 def customer_orders(wh: Warehouse) -> DataFrame:
@@ -219,25 +219,6 @@ def cluster_sizes(labels: DataFrame) -> DataFrame:
                       percent(F.col("customers"), total).alias("percent")).orderBy("cluster")
 
 
-def _group_medians(df: DataFrame, group: str, column: str) -> dict:
-    """Exact interpolated median of ``column`` per group value.
-
-    One window pass ranks every group when the input is small; otherwise each
-    group's median comes from distributed selection.
-    """
-    values = df.select(group, F.col(column).cast("double").alias("v")).where(
-        F.col("v").isNotNull())
-    counts = {r[0]: r[1] for r in values.groupBy(group).count().collect()}
-    out = {}
-    for g, n in counts.items():
-        part = values.where(F.col(group) == F.lit(g)) if g is not None else \
-            values.where(F.col(group).isNull())
-        lo, hi = (n - 1) // 2, n // 2
-        rows = rows_at_ranks(part, ["v"], [lo, hi])
-        out[g] = (rows[lo]["v"] + rows[hi]["v"]) / 2
-    return out
-
-
 def cluster_profiles(labelled: DataFrame, by: str = "cluster") -> DataFrame:
     """Mean and median of each feature, total monetary and size per group,
     rounded half up to two places (original units)."""
@@ -245,13 +226,14 @@ def cluster_profiles(labelled: DataFrame, by: str = "cluster") -> DataFrame:
         *[F.avg(F.col(f).cast("double")).alias(f"{f}_mean") for f in FEATURES],
         F.sum("monetary").cast("double").alias("monetary_sum"),
         F.count(F.lit(1)).alias("size"))
-    medians = {f: _group_medians(labelled, by, f) for f in FEATURES}
+    medians = {f: grouped_quantiles(labelled.select(by, F.col(f).cast("double").alias(f)), by, f, [0.5])
+               for f in FEATURES}
     rows = agg.collect()
     spark = labelled.sparkSession
     out = []
     for r in rows:
         g = r[by]
-        out.append((g, *[v for f in FEATURES for v in (r[f"{f}_mean"], medians[f].get(g))],
+        out.append((g, *[v for f in FEATURES for v in (r[f"{f}_mean"], medians[f].get(g, {}).get(0.5))],
                     r["monetary_sum"], r["size"]))
     key_type = "int" if by == "cluster" else "string"
     df = spark.createDataFrame(out, f"{by} {key_type}, " + ", ".join(

@@ -32,36 +32,14 @@ from marketlens.plans.warehouse import (
 from marketlens.sources.raw import RawTables, read_raw
 
 
-# Lazily derived star schemas per (session, raw folder). Only DataFrame plans
-# are kept, never results: every job still scans the raw files when it runs.
-# Building the plan takes a few hundred Py4J calls, which would otherwise be
-# repeated by every report over the same folder. Call ``clear_plans`` after
-# replacing files under a folder that a session has already read.
-_PLANS: dict[tuple[int, int, str, bool], tuple[SparkSession, Warehouse]] = {}
-
-
-def clear_plans() -> None:
-    """Forget the cached star-schema plans."""
-    _PLANS.clear()
-
-
-def _cached(spark: SparkSession, root: str, with_keys: bool) -> Warehouse:
-    # The entry holds the session, so neither it nor its context can be
-    # collected and have its id reused while the entry exists.
-    key = (id(spark), id(spark.sparkContext), root, with_keys)
-    if key not in _PLANS:
-        _PLANS[key] = (spark, warehouse_from_path(spark, root, with_keys=with_keys))
-    return _PLANS[key][1]
-
-
 def _wh(spark: SparkSession, root: str) -> Warehouse:
     """Star tables without surrogate keys, which reports do not use."""
-    return _cached(spark, root, False)
+    return warehouse_from_path(spark, root, with_keys=False)
 
 
 def _keyed(spark: SparkSession, root: str) -> Warehouse:
     """Star tables with surrogate keys, as a load writes them."""
-    return _cached(spark, root, True)
+    return warehouse_from_path(spark, root, with_keys=True)
 
 
 def _materialized(spark: SparkSession, root: str) -> Warehouse:

@@ -62,11 +62,27 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     Used for inputs that several later plans read (purchases, interactions,
     model tables, a load's new rows): they are then scanned rather than
     derived again, plans stay small, a lost executor re-reads the files, and
-    the scan carries real sizes for the planner's join choice.
+    the scan carries real sizes for the planner's join choice. The table is
+    deleted when the session's JVM ends.
     """
-    path = new_work_path(df.sparkSession, name)
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    files, place = _file_system(spark, path)
+    files.deleteOnExit(place)
+    return spark.read.parquet(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The file system that Spark reads a path through, and the path for it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path in any store that Spark reads is a folder."""
+    files, place = _file_system(spark, path)
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:

@@ -7,13 +7,14 @@ payload) stands in for it and is read with the same schema.
 
 from __future__ import annotations
 
-import os
+import posixpath
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.schemas import CLICK_MESSAGE_SCHEMA
+from marketlens.session import is_folder
 
 TOPIC = "clickstream_events"
 
@@ -32,11 +33,11 @@ class TopicSource:
     topic: str = TOPIC
     options: dict[str, str] = field(default_factory=dict)
 
-    def _file_options(self) -> tuple[str, dict[str, str]]:
+    def _file_options(self, spark: SparkSession) -> tuple[str, dict[str, str]]:
         if self.path is None:
             raise ValueError("a topic source needs a path or Kafka servers")
-        if self.path.endswith(".parquet") and not os.path.isdir(self.path):
-            folder, name = os.path.split(self.path)
+        if self.path.endswith(".parquet") and not is_folder(spark, self.path):
+            folder, name = posixpath.split(self.path)
             return folder, {**self.options, "pathGlobFilter": name}
         return self.path, dict(self.options)
 
@@ -57,7 +58,7 @@ def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
               .option("startingOffsets", "earliest").option("endingOffsets", "latest")
               .options(**source.options).load())
         return _kafka_columns(df)
-    path, opts = source._file_options()
+    path, opts = source._file_options(spark)
     return spark.read.schema(CLICK_MESSAGE_SCHEMA).options(**opts).parquet(path)
 
 
@@ -70,7 +71,7 @@ def read_topic_stream(spark: SparkSession, source: TopicSource,
               .option("subscribe", source.topic)
               .option("startingOffsets", "earliest").options(**source.options).load())
         return _kafka_columns(df)
-    path, opts = source._file_options()
+    path, opts = source._file_options(spark)
     reader = spark.readStream.schema(CLICK_MESSAGE_SCHEMA).options(**opts)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

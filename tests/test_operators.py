@@ -9,6 +9,7 @@ import numpy as np
 from marketlens.operators import (
     assign_surrogate_keys,
     exact_quantiles,
+    grouped_quantiles,
     first_per_key,
     group_item_pairs,
     rows_at_ranks,
@@ -33,14 +34,25 @@ def test_surrogate_keys_are_dense_unique_and_stable(spark):
     assert first == again
 
 
-def test_quantiles_match_numpy_on_both_paths(spark):
+def test_quantiles_match_numpy(spark):
     rnd = random.Random(3)
     values = [rnd.randint(0, 50) for _ in range(3000)] + [7] * 500
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
     want = {p: float(np.quantile(values, p)) for p in probs}
     assert exact_quantiles(df, "v", probs) == want
-    assert exact_quantiles(df, "v", probs, small=100) == want
+
+
+def test_quantiles_with_one_dominant_value(spark):
+    df = spark.range(150_000).selectExpr("CASE WHEN id < 149000 THEN 5.0D ELSE id * 1.0D END AS v", "1.0D AS same")
+    assert exact_quantiles(df, "v", [0.25, 0.5, 0.75]) == {0.25: 5.0, 0.5: 5.0, 0.75: 5.0}
+    assert exact_quantiles(df, "same", [0.5]) == {0.5: 1.0}
+
+
+def test_grouped_quantiles_ignore_nulls(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 4.0), ("a", None), ("b", 7.0), (None, 2.0), (None, 3.0), ("c", None)],
+                               "g string, v double")
+    assert grouped_quantiles(df, "g", "v", [0.5]) == {"a": {0.5: 2.5}, "b": {0.5: 7.0}, None: {0.5: 2.5}}
 
 
 def test_decimal_quantiles_are_exact(spark):
@@ -56,7 +68,7 @@ def test_rows_at_ranks_with_ties_and_text(spark):
     df = spark.createDataFrame(rows, "a int, b string, c int")
     ordered = sorted(rows)
     for rank in (0, 17, 999, 1999):
-        got = rows_at_ranks(df, ["a", "b", "c"], [rank], small=50)[rank]
+        got = rows_at_ranks(df, ["a", "b", "c"], [rank])[rank]
         assert tuple(got[:3]) == ordered[rank]
 
 

@@ -185,3 +185,52 @@ def test_missing_required_number_is_quarantined(spark):
     assert staged.rejected["mkt_payments"].count() == 1
     row = [r for r in staging_summary(raw).collect() if r.table_name == "mkt_payments"][0]
     assert (row.rows_read, row.rows_staged, row.rows_rejected) == (2, 1, 1)
+
+
+def test_customer_orders_by_hand(spark):
+    from marketlens.plans.segmentation import customer_orders
+    from marketlens.plans.warehouse import warehouse_from_raw
+
+    raw = raw_tables(spark, mkt_customers=[customer("c1"), customer("c2", state="BB")],
+                     mkt_orders=[order("o1", "c1"), order("o2", "c2"), order("o3", "c1", status="canceled"), order("o4", "c2")],
+                     mkt_order_items=[item("o1", 1, "p1", price="10.00"), item("o1", 2, "p1", price="2.50"),
+                                      item("o2", 1, "p1", price="7.00"), item("o3", 1, "p1")],
+                     mkt_products=[product("p1")], mkt_sellers=[seller("s1")], category_translation=TRANSLATION)
+    found = {r.order_id: (r.customer_id, float(r.order_value)) for r in customer_orders(warehouse_from_raw(raw)).collect()}
+    assert {k: found[k] for k in ("o1", "o2")} == {"o1": ("c1", 12.5), "o2": ("c2", 7.0)}
+    assert "o3" not in found
+
+
+def test_times_followed_by_a_line_break_are_unreadable(spark):
+    from pyspark.sql import functions as F
+
+    from marketlens.functions import parse_timestamp
+    from marketlens.plans.clickstream import event_time
+
+    row = spark.range(1).select(parse_timestamp(F.lit("2022-01-10 10:00:00\n")).alias("a"), event_time(F.lit("2022-01-10T10:00:00\n")).alias("b"),
+                                parse_timestamp(F.lit("2022-01-10 10:00:00")).alias("c")).first()
+    assert row.a is None and row.b is None and row.c is not None
+
+
+def test_split_with_missing_times_above_any_task_size(spark):
+    from marketlens.plans.recommend import PURCHASE_COLUMNS, temporal_split
+
+    lines = spark.range(150_000).selectExpr(
+        "cast(id as string) AS order_id", "1 AS order_item_id",
+        "CASE WHEN id >= 50 THEN timestamp_ntz'2022-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, id % 1000) END AS order_purchase_timestamp")
+    for column in set(PURCHASE_COLUMNS) - set(lines.columns):
+        lines = lines.selectExpr("*", f"'x' AS {column}")
+    counts = {r["split"]: r["count"] for r in temporal_split(lines).groupBy("split").count().collect()}
+    assert counts == {"train": 120_000, "test": 30_000}
+    late = temporal_split(lines).where("order_purchase_timestamp IS NULL AND split = 'train'").count()
+    assert late == 0
+
+
+def test_new_files_and_uri_folders_are_read(spark, scratch):
+    from marketlens.schemas import CLICK_MESSAGE_SCHEMA
+    from marketlens.sources.topic import TopicSource, read_topic
+
+    path = f"{scratch}/click_messages.parquet"
+    for expected in (1, 2):
+        spark.createDataFrame([(0, expected, None, "{}")], CLICK_MESSAGE_SCHEMA).write.mode("append").parquet(path)
+        assert read_topic(spark, TopicSource(path=f"file://{path}")).count() == expected
