@@ -47,7 +47,10 @@ def test_batches_then_rerun_equal_one_load(spark, scratch):
         df = b.table(table)
         assert df.select(key).distinct().count() == df.count()
         assert df.select(*NATURAL_KEYS[table]).distinct().count() == df.count()
-    violations = quality.check_constraints(b).where(F.col("violations") > 0).collect()
+    quality.assert_constraints(b)
+    # Orders without a readable time are counted, and allowed.
+    violations = quality.check_constraints(b).where(
+        (F.col("violations") > 0) & (F.col("column_name") != "purchase_date_key")).collect()
     assert violations == []
 
 
