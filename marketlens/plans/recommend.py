@@ -61,6 +61,29 @@ def basket_stats(p: DataFrame) -> DataFrame:
                       percent("multi_line_orders", "orders").alias("multi_line_percent"))
 
 
+def basket_size_histogram(p: DataFrame, bins: int = 20) -> DataFrame:
+    """Orders per number of lines, in bins of equal width; empty bins are kept.
+
+    A size on an edge belongs to the bin that starts there, the largest size to
+    the last bin. If all sizes are equal, the range reaches half a line to each
+    side. Without purchases there are no rows.
+    """
+    sizes = p.groupBy("order_id").agg(F.count(F.lit(1)).alias("size")) \
+        .groupBy("size").agg(F.count(F.lit(1)).alias("orders"))
+    # Edges are counted in parts of 1 / bins of a line, which keeps them whole.
+    even = F.min("size") == F.max("size")
+    start = bins * F.min("size") - F.when(even, bins / 2).otherwise(0)
+    width = F.when(even, 1).otherwise(F.max("size") - F.min("size"))
+    place = F.floor((bins * F.col("size") - sizes.agg(start).scalar()) / sizes.agg(width).scalar())
+    counts = sizes.groupBy(F.least(place, F.lit(bins - 1)).cast("int").alias("bin")).agg(F.sum("orders").alias("n"))
+    edges = sizes.agg(start.alias("start"), width.alias("width")).where("start IS NOT NULL") \
+        .select("start", "width", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    edge = lambda k: ((F.col("start") + k * F.col("width")) / bins).cast("double")
+    return edges.join(counts, "bin", "left").select(
+        "bin", edge(F.col("bin")).alias("low"), edge(F.col("bin") + 1).alias("high"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+
+
 def product_lines(p: DataFrame) -> DataFrame:
     """Lines and category per product of the purchases."""
     return p.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"),

@@ -322,6 +322,10 @@ def basket_stats(spark: SparkSession, root: str) -> DataFrame:
     return recommend.basket_stats(_purchases(spark, root))
 
 
+def basket_size_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.basket_size_histogram(_purchases(spark, root))
+
+
 def top_products(spark: SparkSession, root: str) -> DataFrame:
     return recommend.top_products(_purchases(spark, root))
 

@@ -80,3 +80,17 @@ def test_temporal_split_cuts_by_time_then_ids(spark):
     split = {r.order_id: r.split for r in recommend.temporal_split(p, 0.8).collect()}
     assert sum(v == "train" for v in split.values()) == 8
     assert split["o0"] == "test"
+
+
+def test_basket_size_histogram(spark):
+    def bins(sizes):
+        p = purchases(spark, [(f"o{i}", "u1", "A") for i, size in enumerate(sizes) for _ in range(size)])
+        return {r.bin: (r.low, r.high, r.n) for r in recommend.basket_size_histogram(p).collect()}
+
+    found = bins([1, 1, 2, 21])
+    assert len(found) == 20
+    assert found[0] == (1.0, 2.0, 2) and found[1] == (2.0, 3.0, 1) and found[19] == (20.0, 21.0, 1)
+    assert sum(n for _, _, n in found.values()) == 4
+    equal = bins([3, 3])
+    assert equal[0][0] == 2.5 and equal[19][1] == 3.5 and equal[10] == (3.0, 3.05, 2)
+    assert bins([]) == {}
