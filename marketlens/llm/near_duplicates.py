@@ -10,6 +10,8 @@ comes too late for every place.
 
 Documents that agree in a whole band of places are compared through the most
 central document of their bucket, by the true overlap of their multisets.
+Those of a bucket that are then still in different classes are compared with
+each other, unless their shingle counts show that they cannot be alike.
 Equal texts count once, so no step lists the pairs within a group of copies.
 """
 
@@ -32,6 +34,11 @@ SIMILAR = 0.8
 BANDS, ROWS = 30, 5
 #: Bits of the filter for texts to compare (16 MB), and of each of its rows.
 FILTER_BITS, PAGE_BITS = 1 << 27, 1 << 15
+#: Documents of a bucket that one task compares at a time: so many outside the
+#: bucket's largest class with so many of all.
+ASKING, ASKED = 128, 512
+#: Shingles are counted in so many bins, and first in fewer, to bound an overlap.
+BINS, FEW_BINS = 1024, 64
 
 
 def _counted(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,13 +154,78 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         _compare, "node binary, centre binary, similarity double"), "compared")
 
 
+def _missing_links(texts: pa.Array, classes: np.ndarray, asks: np.ndarray, main: np.ndarray, turn: np.ndarray,
+                   similar: float) -> tuple[list[int], list[int]]:
+    """Places of alike texts that connect classes. Each text that asks is compared
+    with the others of ``main``, and with the rest where its turn is first."""
+    n = len(texts)
+    hashes, docs = shingles(Words(*text_bytes(texts)), WIDTH)
+    size = np.bincount(docs, minlength=n)
+    bins = np.bincount(docs * BINS + (hashes % np.uint64(BINS)).astype(np.int64), minlength=n * BINS).astype(np.int32).reshape(n, BINS)
+    few = bins.reshape(n, FEW_BINS, -1).sum(axis=2)
+    classes, found = classes.copy(), ([], [])
+    for x in np.flatnonzero(asks):
+        left = np.flatnonzero(~asks & (classes != classes[x]) & (main | (turn[x] <= turn)))
+        for counts in (few, bins):
+            # No more shingles can be common than each bin allows.
+            most = np.minimum(counts[x], counts[left]).sum(axis=1)
+            left = left[most + 1e-6 >= similar * (size[x] + size[left] - most)]
+        while len(left):
+            # One text of each class at a time: a link settles the whole class.
+            _, first = np.unique(classes[left], return_index=True)
+            now = left[first]
+            alike = now[overlap(texts.take(pa.array(np.full(len(now), x))), texts.take(pa.array(now))) >= similar]
+            found[0].extend([x] * len(alike))
+            found[1].extend(alike)
+            classes[np.isin(classes, classes[alike])] = classes[x]
+            left = np.delete(left, first)
+            left = left[classes[left] != classes[x]]
+    return found
+
+
+def _between_classes(shared: DataFrame, roots: DataFrame, docs: DataFrame, similar: float) -> DataFrame:
+    """``node``, ``centre``: the links that ``roots`` lacks between texts that share a bucket.
+
+    Of two texts in different classes, one is outside the bucket's largest class.
+    These are dealt out in blocks, and each block meets all others of the bucket in
+    slices, so that no task holds a large bucket."""
+    rows = shared.select("node", "key").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    buckets = rows.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("top")).filter("n > top.n")
+    turn = F.xxhash64("node")
+    blocks, parts = F.ceil((F.col("n") - F.col("top.n")) / ASKING), F.ceil(F.col("n") / ASKED)
+    members = materialize(rows.join(buckets, "key").select(
+        "key", "node", "root", (F.col("root") == F.col("top.root")).alias("main"), turn.alias("turn"),
+        blocks.alias("blocks"), parts.alias("parts")), "unsettled")
+    every = lambda name: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(name) - 1))
+    own = lambda name: F.pmod(F.xxhash64("turn"), F.col(name))
+    columns = ["key", "node", "root", "main", "turn"]
+    dealt = members.select(*columns, F.lit(False).alias("asks"), every("blocks").alias("block"), own("parts").alias("part")) \
+        .unionByName(members.filter("not main").select(
+            *columns, F.lit(True).alias("asks"), own("blocks").alias("block"), every("parts").alias("part")))
+    wanted = members.select("node").distinct()
+    texts = materialize(_likely(docs.select("node", "text"), wanted).join(wanted, "node").dropDuplicates(["node"]), "texts")
+
+    def compare(group: pa.Table) -> pa.Table:
+        column = lambda name: group[name].to_numpy()
+        classes = group["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+        first, second = _missing_links(group["text"].combine_chunks(), classes, column("asks"), column("main"), column("turn"), similar)
+        take = lambda places: group["node"].take(pa.array(places, pa.int64()))
+        return pa.table({"node": take(first), "centre": take(second)})
+
+    return dealt.withColumn("tile", F.xxhash64("key", "block", "part")).join(texts, "node") \
+        .select("tile", "node", "root", "main", "turn", "asks", "text") \
+        .groupBy("tile").applyInArrow(compare, "node binary, centre binary")
+
+
 def links(signed: DataFrame, docs: DataFrame, similar: float) -> DataFrame:
     """``node``, ``centre``: pairs of different texts at least ``similar`` alike,
     enough of them to connect every group.
 
     A bucket's centre is the member that shares buckets with the most others.
     Documents that are unlike their centre are dealt out again among
-    themselves, by pairs of bands, which chance agreement does not survive.
+    themselves, by pairs of bands, which chance agreement does not survive. What
+    is left in different classes of one bucket is compared at last.
     """
     nodes = signed.groupBy("node").agg(F.any_value("bands").alias("bands"))
     members = nodes.select("node", F.explode("bands").alias("key"))
@@ -172,7 +244,8 @@ def links(signed: DataFrame, docs: DataFrame, similar: float) -> DataFrame:
             F.slice("keys", i + 2, F.size("keys")), lambda b: F.xxhash64(a, b))))).alias("key"))
     again = _candidates(paired).join(first, ["node", "centre"], "left_anti")
     more = _verified(materialize(again, "pairs"), docs)
-    return found.unionByName(more.filter(F.col("similarity") >= similar).select("node", "centre"))
+    found = materialize(found.unionByName(more.filter(F.col("similarity") >= similar).select("node", "centre")), "links")
+    return found.unionByName(materialize(_between_classes(shared, components(found), docs, similar), "links"))
 
 
 def components(edges: DataFrame) -> DataFrame:
