@@ -18,7 +18,7 @@ import numpy as np
 
 WIDTH, LISTS = 8, 24
 #: Tokens scored per window; as many before them are context.
-SPAN = 16
+SPAN = 32
 _COLUMNS = 2 * WIDTH + 2 * LISTS
 _RATE, _STRENGTH = 0.15, 0.02
 

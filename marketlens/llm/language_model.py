@@ -9,8 +9,8 @@ that of plain word counts with one added to each.
 
 Counts cover every training document and stay in a table. The most frequent
 words travel to the tasks; the others, of which no single one is frequent, are
-joined. The network is fitted in a few rounds: each task fits a copy to a fixed
-share of the words of its documents, and the copies are averaged.
+joined. The network is fitted in a few rounds: each task fits a copy to all words
+of its documents, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ from marketlens.session import materialize
 FOLDS, HELD_OUT = 7, 2
 #: Words whose counts every task holds.
 FREQUENT = 300_000
-#: Each round fits on one of SHARES runs of RUN words of every training document.
-ROUNDS, SHARES, RUN = 2, 16, 40
+#: Each round fits on every training document.
+ROUNDS = 2
 #: Weight of the subwords' probability against that of the whole word.
 SUBWORDS = 0.5
 #: The vocabulary's pattern for cutting text.
@@ -108,17 +108,6 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % FOLDS == HELD_OUT
 
 
-def _runs(words: Words, nth: int) -> tuple[Words, np.ndarray]:
-    """The chosen runs of words, each as a text of its own, and the run of each word."""
-    begin = np.searchsorted(words.docs, words.docs)
-    run = (np.arange(len(words.docs)) - begin) // RUN
-    chosen = (run + words.hashes[begin].astype(np.int64)) % SHARES == nth
-    number = words.docs * (1 << 32) + run
-    picked = object.__new__(Words)
-    picked.hashes, picked.starts, picked.ends = words.hashes[chosen], words.starts[chosen], words.ends[chosen]
-    return picked, np.unique(number[chosen], return_inverse=True)[1]
-
-
 def _lookup(hashes: np.ndarray, common: np.ndarray, uses: np.ndarray) -> np.ndarray:
     """Uses of the words that are common, 0 for the others."""
     if not len(common):
@@ -138,19 +127,16 @@ def fit(training: DataFrame, ranks: bytes) -> Model:
     """Fit the network to the training documents."""
     model = attention.new_model(len(ranks.splitlines()) + 1)
     columns = model.vectors.shape[1] + model.counts.shape[1] + 1
-    for nth in range(ROUNDS):
-        def run(batches: Iterator[pa.RecordBatch], start: Model = model, nth: int = nth) -> Iterator[pa.RecordBatch]:
+    for _ in range(ROUNDS):
+        def run(batches: Iterator[pa.RecordBatch], start: Model = model) -> Iterator[pa.RecordBatch]:
             own, trainer = subwords(ranks), attention.Trainer(start)
             for batch in batches:
                 for part in slices(batch, ["text"], 1 << 22):
                     data, words = _lower_words(part)
                     if not len(words.hashes):
                         continue
-                    picked, text = _runs(words, nth)
-                    if not len(text):
-                        continue
-                    ids, counts = own.encode(data, picked)
-                    sizes = np.bincount(text, weights=counts).astype(np.int64)
+                    ids, counts = own.encode(data, words)
+                    sizes = np.bincount(words.docs, weights=counts, minlength=part.num_rows).astype(np.int64)
                     stream, _ = _with_ends(ids, sizes, own.end)
                     # The end is never learnt: word counts know how often texts end.
                     trainer.fit(stream, sizes + 1, np.where(stream[1:] == own.end, -1, stream[1:]))
