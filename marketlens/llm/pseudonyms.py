@@ -28,10 +28,19 @@ ADDRESS = rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])"
 DATE = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9])"
 IDENTITY = r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"
 CARD = r"[0-9](?:[ \-]?[0-9]){12,18}(?![0-9])"
-PHONE = r"(?:\+[0-9]{1,3}[ .\-]?\(?[0-9]{1,4}\)?(?:[ .\-]?[0-9]{2,4}){2,4}" \
-        r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}|[0-9]{3}\.[0-9]{3}\.[0-9]{4})(?![0-9])"
+#: Cards as they are usually written, and all other ways, long ones first.
+USUAL_CARDS = (r"[0-9]{13,19}", r"[0-9]{4}(?:[ \-][0-9]{4}){3}", r"[0-9]{4}[ \-][0-9]{6}[ \-][0-9]{4,5}")
+OTHER_CARDS = tuple(rf"[0-9](?:[ \-]?[0-9]){{{n - 1}}}" for n in range(19, 12, -1))
+LOCAL_PHONE = r"(?:\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}|[0-9]{3}\.[0-9]{3}\.[0-9]{4})(?![0-9])"
+#: The last groups of an international number are not the start of another value.
+PHONE = r"(?:\+[0-9]{1,3}[ .\-]?\(?[0-9]{1,4}\)?(?:[ .\-]?[0-9]{2,4}){2}" \
+        rf"(?:(?![ .\-](?:{DATE}|{IDENTITY}|{LOCAL_PHONE}|<usual>))[ .\-]?[0-9]{{2,4}}){{0,2}}(?![0-9])|{LOCAL_PHONE})"
 #: Found only where no word, number or address is under way.
-PERSONAL = rf"(?<![A-Za-z0-9._%+\-@])(?:{EMAIL}|{ADDRESS}|{DATE}|{IDENTITY}|{CARD}|{PHONE})"
+START = r"(?<![A-Za-z0-9._%+\-@])"
+#: The cards of the text take the places of <usual> and <other>, so that a number
+#: which is no card never hides what it runs into.
+PERSONAL = rf"{START}(?:{EMAIL}|{ADDRESS}|{DATE}|{IDENTITY}|<usual>|{PHONE}|<other>)"
+NOTHING = "(?!)"
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -76,6 +85,18 @@ def _check_sum(payload: Column) -> Column:
     return (10 - F.aggregate(F.sequence(F.lit(1), F.length(payload)), F.lit(0), add) % 10) % 10
 
 
+def _is_card(value: Column) -> Column:
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    return _check_sum(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1)).cast("int")
+
+
+def _cards(text: Column, forms: tuple[str, ...]) -> Column:
+    """A pattern for the numbers of these forms in the text whose check digit is right."""
+    found = [F.regexp_extract_all(text, F.lit(rf"{START}(?=({form})(?![0-9]))"), F.lit(1)) for form in forms]
+    cards = F.filter(F.array_distinct(F.flatten(F.array(*found))), _is_card)
+    return F.concat(F.lit("(?:"), F.array_join(F.concat(F.array(F.lit(NOTHING)), cards), "|"), F.lit(")(?![0-9])"))
+
+
 def _fill(pattern: Column, digits: Column) -> Column:
     """Put the digits, in order, where the pattern has digits."""
     def place(done: Column, i: Column) -> Column:
@@ -128,11 +149,17 @@ def pseudonym(value: Column, key: str) -> Column:
 def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     """Columns ``doc`` (struct of all input columns), ``clean`` (the text with
     pseudonyms) and ``found`` (values replaced). A null text stays null."""
-    found = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("text"),
-        F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))).alias("values"))
+    text = F.col("text")
+    plain = F.lit(PERSONAL.replace("<usual>", NOTHING).replace("<other>", NOTHING))
+    own = F.replace(F.replace(F.lit(PERSONAL), F.lit("<usual>"), _cards(text, USUAL_CARDS)),
+                    F.lit("<other>"), _cards(text, OTHER_CARDS))
+    searched = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text",
+                           F.when(text.rlike(START + OTHER_CARDS[-1]), own).alias("own"))
+    found = searched.select("doc", "text", "own", F.when(text.rlike("[0-9@]"), F.when(
+        F.col("own").isNull(), F.regexp_extract_all("text", plain, F.lit(0)))
+        .otherwise(F.regexp_extract_all("text", F.col("own"), F.lit(0)))).alias("values"))
     some = F.size("values") > 0
-    named = found.select("doc", "text", "values", F.when(some, F.split("text", PERSONAL, -1)).alias("rest"),
+    named = found.select("doc", "text", "values", F.when(some, F.split("text", F.coalesce("own", plain), -1)).alias("rest"),
                          F.when(some, F.transform("values", lambda v: pseudonym(v, key))).alias("names"))
     joined = F.array_join(F.zip_with("rest", "names", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = F.size(F.filter(F.arrays_zip("values", "names"), lambda p: p["values"] != p["names"]))
