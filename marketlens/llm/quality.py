@@ -5,7 +5,8 @@ rules fail documents that are very short or largely repeat themselves. Of the
 others, those are rejected whose statistics lie far from what is usual for
 their language and source. What is usual comes from the minimum covariance
 determinant: the mean and covariance of the most concentrated majority of the
-group, so that junk, even in large amounts, does not shift the yardstick.
+group, so that junk, even in large amounts, does not shift the yardstick. A small
+group is measured by its whole language, or by all documents if that is small too.
 
 All steps are column expressions and grouped sums. A source with a third of
 all documents is summed within each task first, and no step needs the
@@ -144,19 +145,24 @@ def _factor(fits: DataFrame, keys: list[str], size: int) -> DataFrame:
 
 
 def _same_group(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on keys that may be null; the keys come from the left."""
+    """Join on keys that may be null; the keys come from the left. Wider groups
+    than language and source are few, and every task gets them all."""
+    if keys != GROUP:
+        right = F.broadcast(right)
+    if not keys:
+        return left.crossJoin(right)
     renamed = right.withColumnsRenamed({k: f"_{k}" for k in keys})
     match = reduce(lambda a, b: a & b, (left[k].eqNullSafe(renamed[f"_{k}"]) for k in keys))
     return left.join(renamed, match, how).drop(*[f"_{k}" for k in keys])
 
 
-def _concentrate(features: DataFrame, fits: DataFrame, size: int) -> DataFrame:
+def _concentrate(features: DataFrame, fits: DataFrame, group: list[str], size: int) -> DataFrame:
     """One concentration step: refit each group to the documents nearest to its
     last fit. Sums are taken per step of distance and added up from the centre
     outwards until they hold the majority, in one pass."""
-    keys = [*GROUP, "start"]
+    keys = [*group, "start"]
     values = [F.col(f"f{i}") for i in range(size)]
-    near = _same_group(features, fits.drop("n"), GROUP).withColumn(
+    near = _same_group(features, fits.drop("n"), group).withColumn(
         "step", F.floor(16 * F.log2(1 + _distance(values))))
     sums = {"n": F.count("*"), **{f"s{i}": F.sum(values[i]) for i in range(size)},
             **{f"p{i}{j}": F.sum(values[i] * values[j]) for i in range(size) for j in range(i + 1)}}
@@ -170,56 +176,75 @@ def _concentrate(features: DataFrame, fits: DataFrame, size: int) -> DataFrame:
     return inner.select(*keys, "best.*")
 
 
-def _starts(features: DataFrame, size: int) -> DataFrame:
+def _starts(features: DataFrame, group: list[str], size: int) -> DataFrame:
     """Two first fits per group: medians with quartile ranges, and the plain
     mean with the whole covariance."""
-    counts = features.select(*GROUP, F.posexplode(F.array(*[f"f{i}" for i in range(size)])).alias("k", "v")) \
-        .groupBy(*GROUP, "k", "v").agg(F.count("*").alias("n"))
-    upward = Window.partitionBy(*GROUP, "k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    counts = features.select(*group, F.posexplode(F.array(*[f"f{i}" for i in range(size)])).alias("k", "v")) \
+        .groupBy(*group, "k", "v").agg(F.count("*").alias("n"))
+    upward = Window.partitionBy(*group, "k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = counts.withColumns({"upto": F.sum("n").over(upward),
-                                 "total": F.sum("n").over(Window.partitionBy(*GROUP, "k"))})
+                                 "total": F.sum("n").over(Window.partitionBy(*group, "k"))})
     at = {q: F.min(F.when(F.col("upto") >= q * F.col("total"), F.col("v"))) for q in (0.25, 0.5, 0.75)}
-    quartiles = ranked.groupBy(*GROUP, "k").agg(at[0.5].alias("m"), ((at[0.75] - at[0.25]) / 1.349).alias("d"))
+    quartiles = ranked.groupBy(*group, "k").agg(at[0.5].alias("m"), ((at[0.75] - at[0.25]) / 1.349).alias("d"))
     pick = lambda name, i: F.max(F.when(F.col("k") == i, F.col(name)))
-    middle = quartiles.groupBy(*GROUP).agg(
+    middle = quartiles.groupBy(*group).agg(
         *[pick("m", i).cast("double").alias(f"m{i}") for i in range(size)],
         *[F.greatest(pick("d", i), F.lit(FLOORS[i] * SCALE)).alias(f"l{i}{i}") for i in range(size)],
         *[F.lit(0.0).alias(f"l{i}{j}") for i in range(size) for j in range(i)])
-    sums = features.groupBy(*GROUP).agg(
+    sums = features.groupBy(*group).agg(
         F.count("*").alias("n"), *[F.sum(f"f{i}").alias(f"s{i}") for i in range(size)],
         *[F.sum(F.col(f"f{i}") * F.col(f"f{j}")).alias(f"p{i}{j}") for i in range(size) for j in range(i + 1)])
-    plain = _factor(sums, GROUP, size).drop("n")
+    plain = _factor(sums, group, size).drop("n")
     return middle.withColumn("start", F.lit(0)).unionByName(plain.withColumn("start", F.lit(1)))
 
 
-def fit_groups(statistics: DataFrame) -> DataFrame:
-    """Robust mean, covariance factor and distance limit per language and source.
+def _fit(features: DataFrame, group: list[str], least: int) -> DataFrame:
+    """The columns of ``group`` and the struct ``best``, for groups of ``least`` documents or more.
 
     Each group keeps the fit with the smaller determinant of its two starts.
-    Groups of under ``MIN_GROUP`` documents that pass the fixed rules get none.
     """
     size = len(FLOORS)
-    features = statistics.filter(~base_failed()).select(
-        *GROUP, *[f.alias(f"f{i}") for i, f in enumerate(_features())])
-    fits = _starts(features, size)
+    features = features.select(*group, *[f"f{i}" for i in range(size)])
+    fits = _starts(features, group, size)
     for _ in range(STEPS):
-        inner = _concentrate(features, fits, size)
-        fits = _factor(inner, [*GROUP, "start", "total", "step"], size)
+        inner = _concentrate(features, fits, group, size)
+        fits = _factor(inner, [*group, "start", "total", "step"], size)
     # How far the majority reached, against its reach in normal data.
     reach = (F.pow(F.lit(2.0), (F.col("step") + 1) / 16) - 1) / MAJORITY_QUANTILE
     spread = reduce(lambda a, b: a + b, (F.log(F.col(f"l{i}{i}")) for i in range(size)))
-    best = fits.filter(F.col("total") >= MIN_GROUP).withColumns(
+    best = fits.filter(F.col("total") >= least).withColumns(
         {"spread": spread, "limit": CUTOFF * F.greatest(F.lit(1.0), reach)})
-    columns = [*[f"m{i}" for i in range(size)],
-               *[f"l{i}{j}" for i in range(size) for j in range(i + 1)], "limit"]
-    return best.groupBy(*GROUP).agg(F.min(F.struct("spread", "start", *columns)).alias("best")) \
-        .select(*GROUP, *[f"best.{c}" for c in columns])
+    return best.groupBy(*group).agg(F.min(F.struct("spread", "start", *_fit_columns())).alias("best"))
+
+
+def _fit_columns() -> list[str]:
+    size = len(FLOORS)
+    return [*[f"m{i}" for i in range(size)], *[f"l{i}{j}" for i in range(size) for j in range(i + 1)], "limit"]
+
+
+def fit_groups(statistics: DataFrame) -> DataFrame:
+    """Robust mean, covariance factor and distance limit per language and source.
+
+    Groups of under ``MIN_GROUP`` documents that pass the fixed rules get those of
+    their language, and small languages those of all documents.
+    """
+    features = statistics.filter(~base_failed()).select(
+        *GROUP, *[f.alias(f"f{i}") for i, f in enumerate(_features())])
+    groups = features.select(*GROUP).distinct()
+    fits = materialize(_same_group(groups, _fit(features, GROUP, MIN_GROUP), GROUP, "left"), "fits")
+    for group, least in ((GROUP[:1], MIN_GROUP), ([], 1)):
+        if fits.filter("best IS NULL").isEmpty():
+            break
+        wider = _fit(features, group, least).withColumnRenamed("best", "wider")
+        fits = materialize(_same_group(fits, wider, group, "left").select(
+            *GROUP, F.coalesce("best", "wider").alias("best")), "fits")
+    return fits.select(*GROUP, *[f"best.{c}" for c in _fit_columns()])
 
 
 def judge(statistics: DataFrame, fits: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``distance`` (squared; null without a fit) and ``kept``.
 
-    A document in a group without a fit is judged by the fixed rules alone.
+    Only a group in which all documents fail the fixed rules has no fit.
     """
     judged = _same_group(statistics, fits, GROUP, "left").withColumns(
         {"base_failed": base_failed(), "distance": _distance(_features())})
