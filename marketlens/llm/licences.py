@@ -9,11 +9,18 @@ often named in a line of its own.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Lines that differ between copies of one licence.
-COPYRIGHT_LINE = r"^\W*(?:copyright\b|\(c\)|©|all rights reserved).*"
+#: Words that follow "copyright" in the wording of licences, where no holder is named.
+_WORDING = r"(?i:notices?|holders?|owners?|licen[cs]es?|laws?|statements?|and|or|in|on|is|of|to|for|interests?|rights?" \
+    r"|protection|permission|disclaimers?|claims?)\b"
+#: Lines that differ between copies of one licence: a sign, a year, a blank to fill
+#: in or a holder follows the word.
+COPYRIGHT_LINE = r"^\W*(?:(?i:copyright)[ \t:]*(?:(?i:\(c\))|©|[0-9]{4}|[\[<{]|(?:by )?(?!" + _WORDING + r")\p{Lu})" \
+    r"|(?i:\(c\))(?=.*\b(?:19|20)[0-9]{2}\b)|©|(?i:all rights reserved)\W*$).*"
 #: Spellings that count as equal, after case and punctuation are gone.
 SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "sublicense", "organisation": "organization",
              "merchantibility": "merchantability", "non infringement": "noninfringement", "favour": "favor",
@@ -54,29 +61,49 @@ KNOWN = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("MIT", "SPDX-License-Identifier: MIT"),
 )
+#: After this line, some licences explain how to use them; copies often leave that out.
+LAST_LINE = "END OF TERMS AND CONDITIONS"
+
+
+def full_texts() -> tuple[tuple[str, str], ...]:
+    """The licences of the folder ``licence_texts``, with and without what follows their terms."""
+    found = []
+    for file in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        text = file.read_text(encoding="utf-8")
+        terms, last, _ = text.partition(LAST_LINE)
+        found += [(file.stem, text), (file.stem, terms + last)]
+    return tuple(found)
+
+
+def _usual_spelling(words: Column) -> Column:
+    """Each word stands between spaces of its own, so that whole words can be replaced."""
+    words = F.concat(F.lit(" "), words, F.lit(" "))
+    for other, usual in SPELLINGS.items():
+        words = F.replace(words, F.lit(f" {other.replace(' ', '  ')} "), F.lit(f" {usual} "))
+    return F.trim(words)
 
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form, without those that become empty."""
     def canonical(line: Column) -> Column:
-        # Each word stands between spaces of its own, so that whole words can be replaced.
-        line = F.regexp_replace(F.regexp_replace(F.lower(line), COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}]+", "  ")
-        line = F.concat(F.lit(" "), line, F.lit(" "))
-        for other, usual in SPELLINGS.items():
-            line = F.replace(line, F.lit(f" {other.replace(' ', '  ')} "), F.lit(f" {usual} "))
-        return F.trim(line)
+        line = F.lower(F.regexp_replace(line, COPYRIGHT_LINE, ""))
+        return _usual_spelling(F.regexp_replace(line, r"[^\p{L}\p{N}]+", "  "))
 
     return F.filter(F.transform(F.split(text, r"\r?\n|\r"), canonical), lambda line: line != "")
 
 
-def known_digests(spark: SparkSession, known: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
+def _whole(lines: Column) -> Column:
+    """The canonical text of these lines; a spelling of two words may run over a line's end."""
+    return _usual_spelling(F.array_join(lines, "  "))
+
+
+def known_digests(spark: SparkSession, known: tuple[tuple[str, str], ...]) -> DataFrame:
     """``digest`` and ``licence``, one row per known text."""
-    rows = F.explode(F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in known]))
-    return spark.range(1).select(rows.alias("k")).select(
-        F.sha2(F.array_join(canonical_lines(F.col("k.text")), "  "), 256).alias("digest"), "k.licence").distinct()
+    return spark.createDataFrame(list(known), "licence string, text string").select(
+        F.sha2(_whole(canonical_lines(F.col("text"))), 256).alias("digest"), "licence").distinct()
 
 
-def scan_licences(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
+def scan_licences(docs: DataFrame, known: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
     """``doc_id``, ``licence`` (that the whole text is, or null) and ``named``
     (licences whose text or notice is a line of it, sorted), one row per document.
 
@@ -85,9 +112,9 @@ def scan_licences(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN) -
     """
     lines = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
                         canonical_lines(F.coalesce("text", F.lit(""))).alias("lines"))
-    units = lines.select("row", "doc_id", F.posexplode(F.concat(F.array(F.array_join("lines", "  ")), "lines"))
+    units = lines.select("row", "doc_id", F.posexplode(F.concat(F.array(_whole(F.col("lines"))), "lines"))
                          .alias("place", "unit")).withColumn("digest", F.sha2("unit", 256)).drop("unit")
-    found = units.join(F.broadcast(known_digests(docs.sparkSession, known)), "digest", "left")
+    found = units.join(F.broadcast(known_digests(docs.sparkSession, KNOWN + full_texts() if known is None else known)), "digest", "left")
     return found.groupBy("row", "doc_id").agg(
         F.max(F.when(F.col("place") == 0, F.col("licence"))).alias("licence"),
         F.sort_array(F.collect_set(F.when(F.col("place") > 0, F.col("licence")))).alias("named")).drop("row")
