@@ -68,9 +68,15 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     spark = df.sparkSession
     path = new_work_path(spark, name)
     df.write.parquet(path)
+    delete_at_exit(spark, path)
+    return spark.read.parquet(path)
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Delete a table of this run, made under ``new_work_path``, when the session's
+    JVM ends."""
     files, place = _file_system(spark, path)
     files.deleteOnExit(place)
-    return spark.read.parquet(path)
 
 
 def _file_system(spark: SparkSession, path: str):
