@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import (
     bpe,
+    clustering,
     language_model,
     licences,
+    line_runs,
     mixing,
     near_duplicates,
     pseudonyms,
@@ -22,10 +24,13 @@ from marketlens.llm import (
     search,
     secrets,
     sharding,
+    signatures,
 )
 
 #: Documents are placed on this many shards.
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
+#: Files of documents are taken in as many batches when common lines are counted.
+BATCHES = 4
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -97,3 +102,23 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics and whether the document is good enough to keep."""
     return quality.quality_report(documents(spark, root))
+
+
+def ranked_passages(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for each text of ``benchmark``: one row per text and
+    document found."""
+    return signatures.rank(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each vector of ``embeddings``."""
+    return clustering.cluster(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def documents_without_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Number of lines, number of those dropped because ten or more documents have
+    them, and a digest of the rest."""
+    docs = documents(spark, root)
+    file = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(BATCHES))
+    kept = line_runs.drop_common_lines([docs.filter(file == k) for k in range(BATCHES)], docs)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
