@@ -31,6 +31,9 @@ from marketlens.session import materialize
 LEVELS = (1, 2, 4, 8)
 #: Bits that a fact sets, and bits of a column per fact that it has to hold.
 HASHES, SPACE = 4, 12
+#: What the k-th best has to reach is found among this many times k documents: those
+#: with the highest bounds, at most k from each table of slices.
+FIRST = 10
 #: Facts that a task holds before it writes them, documents and bits per table of
 #: slices, terms per block of queries, and terms that are looked up at once.
 HELD, MOST_DOCS, MOST_BITS, BLOCK, AT_ONCE = 1 << 22, 2048, 1 << 26, 1 << 20, 256
@@ -133,13 +136,17 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["item_id", "term", "times"])
 
 
+def _blocks(asked: DataFrame) -> int:
+    """Number of blocks that queries are cut into."""
+    return int((asked.agg(F.sum(F.size("terms"))).first()[0] or 0) // BLOCK) + 1
+
+
 def _meet(index: DataFrame, asked: DataFrame) -> DataFrame:
     """Every row of the index with every block of queries. ``asked`` has ``item_id``,
     ``least`` and the lists ``terms`` and ``weights``."""
     spark = index.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = int((asked.agg(F.sum(F.size("terms"))).first()[0] or 0) // BLOCK) + 1
-    packed = asked.groupBy(F.pmod(F.xxhash64("item_id"), F.lit(blocks)).alias("block")).agg(
+    packed = asked.groupBy(F.pmod(F.xxhash64("item_id"), F.lit(_blocks(asked))).alias("block")).agg(
         F.collect_list(F.struct("item_id", "least", "terms", "weights")).alias("queries")).select("queries")
     copies = materialize(packed, "queries").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     return index.withColumn("part", F.pmod(F.xxhash64("sizes", "text_1"), F.lit(parts)).cast("int")).join(copies, "part").drop("part")
@@ -203,24 +210,36 @@ def _bounded(k: int | None, n_docs: int, n_terms: int) -> Callable:
     return run
 
 
-def _text_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, ["text"]):
-            docs, terms, counts = term_counts(part.column("text"))
-            sizes = np.bincount(docs, weights=counts, minlength=part.num_rows).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [*(part.column(name).take(pa.array(docs)) for name in TEXT), pa.array(terms.view(np.int64)), pa.array(counts), pa.array(sizes[docs])],
-                [*TEXT, "term", "count", "size"])
-
-
-def _exact(docs: DataFrame, found: DataFrame, weighted: DataFrame, n_docs: int, n_terms: int) -> DataFrame:
-    """``found`` with the exact ``score`` of each document, from its text."""
-    pairs = found.select("item_id", *TEXT).distinct()
-    texts = with_text_hashes(docs).join(pairs.select(*TEXT).distinct(), TEXT, "left_semi").dropDuplicates(TEXT)
-    counts = texts.select("text", *TEXT).mapInArrow(_text_terms, "text_1 bigint, text_2 bigint, term bigint, count bigint, size bigint")
-    length = F.lit(25) + F.expr(f"75 * size * {n_docs} div {n_terms}")
-    scores = counts.withColumn("length", length).join(pairs, TEXT).join(weighted, ["item_id", "term"]) \
-        .groupBy("item_id", *TEXT).agg(F.sum(F.col("weight") * F.expr("1000000000 * count div (1000 * count + 8 * length)")).alias("score"))
+def _scores(n_docs: int, n_terms: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, ["text"]):
+                docs, terms, counts = term_counts(part.column("text"))
+                places = np.searchsorted(docs, np.arange(part.num_rows + 1))
+                for row, (start, end) in enumerate(zip(places, places[1:])):
+                    own, size = terms[start:end], int(counts[start:end].sum())
+                    gains = np.append(gain(counts[start:end], size, n_docs, n_terms), 0)
+                    items, scores = [], []
+                    for item, _, asked, weights in _queries(part.column("queries")[row]):
+                        at = np.searchsorted(own, asked)
+                        at[own[np.minimum(at, end - start - 1)] != asked] = end - start
+                        items.append(item)
+                        scores.append(int((gains[at] * weights).sum()))
+                    yield pa.RecordBatch.from_arrays([pa.array(items), *(pa.repeat(part.column(name)[row], len(items)) for name in TEXT),
+                                                      pa.array(scores, pa.int64())], ["item_id", *TEXT, "score"])
+    return run
+
+
+def _exact(docs: DataFrame, found: DataFrame, asked: DataFrame, n_docs: int, n_terms: int) -> DataFrame:
+    """``found`` with the exact ``score`` of each document, from its text. Equal texts
+    are scored once, against a block of queries at a time."""
+    pairs = found.select("item_id", *TEXT).distinct().join(asked, "item_id") \
+        .groupBy(*TEXT, F.pmod(F.xxhash64("item_id"), F.lit(_blocks(asked))).alias("block")) \
+        .agg(F.collect_list(F.struct("item_id", F.lit(0).cast("bigint").alias("least"), "terms", "weights")).alias("queries"))
+    texts = with_text_hashes(docs).join(found.select(*TEXT).distinct(), TEXT, "left_semi").dropDuplicates(TEXT)
+    kind = found.schema["item_id"].dataType.simpleString()
+    scores = texts.join(pairs, TEXT).select("text", *TEXT, "queries") \
+        .mapInArrow(_scores(n_docs, n_terms), f"item_id {kind}, text_1 bigint, text_2 bigint, score bigint")
     return found.join(scores, ["item_id", *TEXT])
 
 
@@ -252,17 +271,18 @@ def rank(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     uses = _meet(index.filter(F.octet_length("terms") > 0).select("sizes", "text_1", "terms", "uses"), packed.withColumn("least", F.lit(0).cast("bigint"))) \
         .select("terms", "uses", "queries").mapInArrow(_uses, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
     weight = F.floor(1000 * F.log(F.lit(2.0 * n_docs + 2) / (2 * F.col("n") + 1)))
-    weighted = materialize(terms.join(uses, "term").select("item_id", "term", (F.col("times") * weight).alias("weight")), "weights")
-
-    asked = weighted.groupBy("item_id").agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("t")) \
+    asked = terms.join(uses, "term").groupBy("item_id") \
+        .agg(F.sort_array(F.collect_list(F.struct("term", (F.col("times") * weight).alias("weight")))).alias("t")) \
         .select("item_id", F.col("t.term").alias("terms"), F.col("t.weight").alias("weights"))
+    asked = materialize(asked, "weights")
     tables = index.drop("terms", "uses")
     row = f"item_id {item_kind}, doc_id {kind}, text_1 bigint, text_2 bigint, bound bigint"
     highest = Window.partitionBy("item_id").orderBy(F.desc("bound"), *TEXT)
+    most = FIRST * k
     first = _meet(tables, asked.withColumn("least", F.lit(0).cast("bigint"))).mapInArrow(_bounded(k, n_docs, n_terms), row) \
-        .withColumn("place", F.row_number().over(highest)).filter(F.col("place") <= k)
+        .withColumn("place", F.row_number().over(highest)).filter(F.col("place") <= most)
     # An item with fewer than k documents so far has no score to reach.
-    least = _exact(docs, materialize(first, "first"), weighted, n_docs, n_terms).groupBy("item_id") \
+    least = _best(_exact(docs, materialize(first, "first"), asked, n_docs, n_terms), k).groupBy("item_id") \
         .agg(F.when(F.count("*") >= k, F.min("score")).otherwise(0).alias("least"))
     found = materialize(_meet(tables, asked.join(least, "item_id")).mapInArrow(_bounded(None, n_docs, n_terms), row), "candidates")
-    return _best(_exact(docs, found, weighted, n_docs, n_terms), k).select("item_id", "rank", "doc_id", "score")
+    return _best(_exact(docs, found, asked, n_docs, n_terms), k).select("item_id", "rank", "doc_id", "score")
