@@ -34,9 +34,9 @@ HASHES, SPACE = 4, 12
 #: What the k-th best has to reach is found among this many times k documents: those
 #: with the highest bounds, at most k from each table of slices.
 FIRST = 10
-#: Facts that a task holds before it writes them, documents and bits per table of
+#: Terms of documents that a task holds before it writes them, documents and bits per table of
 #: slices, terms per block of queries, and terms that are looked up at once.
-HELD, MOST_DOCS, MOST_BITS, BLOCK, AT_ONCE = 1 << 22, 2048, 1 << 26, 1 << 20, 256
+HELD, MOST_DOCS, MOST_BITS, BLOCK, AT_ONCE = 1 << 21, 2048, 1 << 25, 1 << 20, 256
 TEXT = ["text_1", "text_2"]
 
 _LETTERS = np.full(256, 32, np.uint8)
@@ -57,7 +57,7 @@ def term_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     new = np.ones(len(docs), bool)
     new[1:] = (docs[1:] != docs[:-1]) | (terms[1:] != terms[:-1])
     first = np.flatnonzero(new)
-    return docs[first], terms[first], np.diff(np.append(first, len(docs)))
+    return docs[first].astype(np.int32), terms[first], np.diff(np.append(first, len(docs))).astype(np.int32)
 
 
 def bit_places(terms: np.ndarray, level: np.ndarray | int) -> np.ndarray:
@@ -68,10 +68,7 @@ def bit_places(terms: np.ndarray, level: np.ndarray | int) -> np.ndarray:
 
 def _tables(docs: np.ndarray, terms: np.ndarray, counts: np.ndarray, n_docs: int) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
     """Documents, height and packed slices of each table."""
-    level = np.repeat(np.arange(len(LEVELS)), [np.count_nonzero(counts >= least) for least in LEVELS])
-    rows = np.concatenate([np.flatnonzero(counts >= least) for least in LEVELS])
-    owners, places = docs[rows], bit_places(terms[rows], level)
-    facts = np.bincount(owners, minlength=n_docs)
+    facts = sum(np.bincount(docs[counts >= least], minlength=n_docs) for least in LEVELS)
     height = 1 << np.ceil(np.log2(np.maximum(facts * SPACE, 64))).astype(np.int64)
     for size in np.unique(height[facts > 0]):
         alike = np.flatnonzero((height == size) & (facts > 0))
@@ -80,9 +77,11 @@ def _tables(docs: np.ndarray, terms: np.ndarray, counts: np.ndarray, n_docs: int
             chosen = alike[start:start + most]
             column = np.full(n_docs, -1)
             column[chosen] = np.arange(len(chosen))
-            mine = column[owners] >= 0
             bits = np.zeros((size, -(-len(chosen) // 8) * 8), bool)
-            bits[places[mine] & np.uint64(size - 1), column[owners[mine]][:, None]] = True
+            own = np.flatnonzero(column[docs] >= 0)
+            for level, least in enumerate(LEVELS):
+                own = own[counts[own] >= least]
+                bits[bit_places(terms[own], level) & np.uint64(size - 1), column[docs[own]][:, None]] = True
             yield chosen, int(size), np.packbits(bits, axis=1)
 
 
@@ -91,7 +90,7 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def rows() -> Iterator[pa.RecordBatch]:
         columns = [pa.concat_arrays([part.column(name) for part, *_ in held]) for name in ("doc_id", *TEXT)]
-        shifts = np.cumsum([0, *(part.num_rows for part, *_ in held)])
+        shifts = np.cumsum([0, *(part.num_rows for part, *_ in held)], dtype=np.int32)
         docs = np.concatenate([own + shift for (_, own, _, _), shift in zip(held, shifts)])
         terms, counts = (np.concatenate([part[k] for part in held]) for k in (2, 3))
         sizes = np.bincount(docs, weights=counts, minlength=shifts[-1]).astype(np.int64)
@@ -132,7 +131,7 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, ["text"]):
             docs, terms, counts = term_counts(part.column("text"))
-            yield pa.RecordBatch.from_arrays([part.column("item_id").take(pa.array(docs)), pa.array(terms.view(np.int64)), pa.array(counts)],
+            yield pa.RecordBatch.from_arrays([part.column("item_id").take(pa.array(docs)), pa.array(terms.view(np.int64)), pa.array(counts, pa.int64())],
                                              ["item_id", "term", "times"])
 
 
@@ -218,7 +217,7 @@ def _scores(n_docs: int, n_terms: int) -> Callable:
                 places = np.searchsorted(docs, np.arange(part.num_rows + 1))
                 for row, (start, end) in enumerate(zip(places, places[1:])):
                     own, size = terms[start:end], int(counts[start:end].sum())
-                    gains = np.append(gain(counts[start:end], size, n_docs, n_terms), 0)
+                    gains = np.append(gain(counts[start:end].astype(np.int64), size, n_docs, n_terms), 0)
                     items, scores = [], []
                     for item, _, asked, weights in _queries(part.column("queries")[row]):
                         at = np.searchsorted(own, asked)
