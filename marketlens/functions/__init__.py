@@ -3,6 +3,7 @@
 from marketlens.functions.columns import (
     floor_days,
     local_time,
+    mean_amount,
     money,
     month_name,
     parse_timestamp,
@@ -14,6 +15,7 @@ from marketlens.functions.columns import (
 __all__ = [
     "floor_days",
     "local_time",
+    "mean_amount",
     "money",
     "month_name",
     "parse_timestamp",

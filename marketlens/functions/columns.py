@@ -44,6 +44,12 @@ def money(c: Column | str, precision: int = 20, scale: int = 2) -> Column:
     return F.round(_col(c), scale).cast(f"decimal({precision},{scale})")
 
 
+def mean_amount(c: Column | str) -> Column:
+    """Mean of a decimal column, exact enough to be rounded afterwards: ``avg``
+    rounds to six places itself, which can turn 10.00499975 into 10.01."""
+    return F.try_divide(F.sum(c), F.count(c))
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """100 * part / whole as a double; NULL when whole is 0 or NULL."""
     return F.try_divide(_col(part).cast("double") * F.lit(100.0), _col(whole).cast("double"))

@@ -14,14 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions import floor_days, money, parse_timestamp, percent
+from marketlens.functions import floor_days, mean_amount, money, parse_timestamp, percent
 from marketlens.operators import exact_quantiles, first_per_key, grouped_quantiles, top_k
 from marketlens.schemas import RAW_TABLES
 from marketlens.sources.raw import ORDINAL_FILE, ORDINAL_ROW, RawTables
 
-# Above this many distinct values a column's quartiles are found by
-# distributed selection instead of Spark's in-memory ``percentile``.
-
 
 def _translated(raw: RawTables) -> DataFrame:
     translation = first_per_key(raw.category_translation, ["product_category_name"])
@@ -65,7 +62,7 @@ def order_value_stats(raw: RawTables) -> DataFrame:
     """
     values = raw.mkt_order_items.groupBy("order_id").agg(F.sum("price").alias("value"))
     median = exact_quantiles(values, "value", [0.5])[0.5]
-    agg = values.agg(F.avg("value").alias("mean"), F.min("value").alias("lo"),
+    agg = values.agg(mean_amount("value").alias("mean"), F.min("value").alias("lo"),
                      F.max("value").alias("hi"))
     return agg.select(
         F.col("mean").cast("double").alias("mean_value"),
@@ -92,7 +89,7 @@ def raw_payment_mix(raw: RawTables) -> DataFrame:
     total = pays.agg(F.count(F.lit(1))).scalar()
     agg = pays.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("count"),
-        F.avg("payment_value").cast("double").alias("avg_value"))
+        mean_amount("payment_value").cast("double").alias("avg_value"))
     return agg.select("payment_type", "count", percent(F.col("count"), total).alias("percent"),
                       "avg_value").orderBy(F.col("count").desc(), "payment_type")
 

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import local_time, money
+from marketlens.functions import local_time, mean_amount, money
 from marketlens.plans.reports import warehouse_metrics
 from marketlens.plans.warehouse import Warehouse
 from marketlens.schemas import (
@@ -176,7 +176,7 @@ def order_load_stats(wh: Warehouse) -> DataFrame:
 def item_load_stats(wh: Warehouse) -> DataFrame:
     """Line count, total price and mean price of all warehouse order lines."""
     agg = wh.fact_order_items.agg(F.count(F.lit(1)).alias("total_items"),
-                                  F.sum("price").alias("rev"), F.avg("price").alias("avg"))
+                                  F.sum("price").alias("rev"), mean_amount("price").alias("avg"))
     return agg.select("total_items", money(F.col("rev"), 20).alias("total_revenue"),
                       money(F.col("avg"), 14).alias("avg_item_price"))
 

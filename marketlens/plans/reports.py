@@ -3,17 +3,16 @@ satisfaction and delivery.
 
 "Delivered" means ``order_status = 'delivered'`` exactly. Money is summed as
 exact decimals and rounded half up to two places only at the end. Shares of a
-grand total take the total from a one-row aggregate used as a scalar
-subquery. Joins are on natural ids; Spark picks broadcast or shuffle joins
+grand total take the total from the groups, so rows are read once. Joins are on natural ids; Spark picks broadcast or shuffle joins
 from measured sizes at run time (AQE), and splits skewed join partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import money, percent
+from marketlens.functions import mean_amount, money, percent
 from marketlens.operators import top_k
 from marketlens.plans.warehouse import Warehouse
 
@@ -25,6 +24,11 @@ def _dec(c: Column, precision: int) -> Column:
     return money(c, precision, 2)
 
 
+def _over_groups(amount: Column) -> Column:
+    """The sum of an aggregated column over all groups, which are few."""
+    return F.sum(amount).over(Window.partitionBy())
+
+
 def _one_row(df: DataFrame, **cols: Column) -> DataFrame:
     """A one-row frame whose columns are scalar subqueries."""
     return df.sparkSession.range(1).select(*[c.alias(n) for n, c in cols.items()])
@@ -54,7 +58,7 @@ def revenue_overview(wh: Warehouse) -> DataFrame:
         F.count_distinct("customer_id").alias("total_customers"),
         F.sum("price").alias("revenue"),
         F.sum("freight_value").alias("freight"),
-        F.avg("price").alias("avg_price"))
+        mean_amount("price").alias("avg_price"))
     return agg.select(
         "total_orders", "total_customers",
         _dec(F.col("revenue"), 20).alias("total_revenue"),
@@ -75,7 +79,7 @@ def category_revenue(wh: Warehouse, n: int = 15) -> DataFrame:
     """Top English categories by line revenue over orders of every status."""
     agg = _category_lines(wh, False).groupBy("category").agg(
         F.count_distinct("order_id").alias("orders"),
-        F.sum("price").alias("revenue"), F.avg("price").alias("avg_price"))
+        F.sum("price").alias("revenue"), mean_amount("price").alias("avg_price"))
     top = top_k(agg, n, [F.col("revenue").desc(), F.col("category").asc()])
     return top.select("category", "orders", _dec(F.col("revenue"), 20).alias("revenue"),
                       _dec(F.col("avg_price"), 14).alias("avg_price"))
@@ -92,18 +96,17 @@ def delivered_category_revenue(wh: Warehouse, n: int = 15) -> DataFrame:
 def state_revenue(wh: Warehouse, n: int = 10) -> DataFrame:
     """Top customer states by delivered revenue with line-weighted delivery days
     and each state's share of all delivered revenue (taken before the cut)."""
-    lines = _customer_lines(wh)
-    total = lines.agg(F.sum("price")).scalar()
-    agg = lines.groupBy(F.col("customer_state").alias("state")).agg(
+    agg = _customer_lines(wh).groupBy(F.col("customer_state").alias("state")).agg(
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
         F.sum("price").alias("revenue"),
-        F.avg("delivery_time_days").alias("avg_days"))
+        F.avg("delivery_time_days").alias("avg_days")) \
+        .withColumn("total", _over_groups(F.col("revenue")))
     top = top_k(agg, n, [F.col("revenue").desc(), F.col("state").asc()])
     return top.select(
         "state", "orders", "customers", _dec(F.col("revenue"), 20).alias("revenue"),
         _dec(F.col("avg_days"), 14).alias("avg_delivery_days"),
-        _dec(F.try_divide(F.col("revenue") * 100, total), 10).alias("market_share"))
+        _dec(F.try_divide(F.col("revenue") * 100, F.col("total")), 10).alias("market_share"))
 
 
 def state_concentration(wh: Warehouse, state: str) -> DataFrame:
@@ -129,7 +132,7 @@ def monthly_trend(wh: Warehouse) -> DataFrame:
     """Orders, revenue and mean line price per purchase month, every status."""
     agg = _monthly(wh, False).groupBy("year", "month", "month_name").agg(
         F.count_distinct("order_id").alias("orders"),
-        F.sum("price").alias("revenue"), F.avg("price").alias("avg_price"))
+        F.sum("price").alias("revenue"), mean_amount("price").alias("avg_price"))
     return agg.select(
         "year", "month", "month_name", "orders",
         _dec(F.col("revenue"), 20).alias("revenue"),
@@ -172,23 +175,20 @@ def peak_revenue_month(wh: Warehouse) -> DataFrame:
 
 
 def _share_table(df: DataFrame, key: str, count_name: str) -> DataFrame:
-    total = df.agg(F.count(F.lit(1))).scalar()
     agg = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
     return agg.withColumn(
-        "percentage", _dec(F.try_divide(F.col(count_name) * 100.0, total), 10))
+        "percentage", _dec(F.try_divide(F.col(count_name) * 100.0, _over_groups(F.col(count_name))), 10))
 
 
 def payment_preferences(wh: Warehouse) -> DataFrame:
     """Per payment type: transactions, percent, mean installments and value."""
-    pays = wh.fact_payments
-    total = pays.agg(F.count(F.lit(1))).scalar()
-    agg = pays.groupBy("payment_type").agg(
+    agg = wh.fact_payments.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.avg("payment_installments").alias("inst"),
-        F.avg("payment_value").alias("value"))
+        mean_amount("payment_value").alias("value"))
     return agg.select(
         "payment_type", "transactions",
-        _dec(F.try_divide(F.col("transactions") * 100.0, total), 10).alias("percentage"),
+        _dec(F.try_divide(F.col("transactions") * 100.0, _over_groups(F.col("transactions"))), 10).alias("percentage"),
         _dec(F.col("inst"), 14).alias("avg_installments"),
         _dec(F.col("value"), 14).alias("avg_payment_value"))
 
@@ -273,7 +273,7 @@ def warehouse_metrics(wh: Warehouse) -> DataFrame:
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(F.col("order_status") == DELIVERED).alias("delivered_orders"))
     items = wh.fact_order_items.agg(F.sum("price"))
-    aov = _order_totals(wh).agg(F.avg("order_total"))
+    aov = _order_totals(wh).agg(mean_amount("order_total"))
     return orders.select(
         "total_orders", _dec(items.scalar(), 20).alias("total_revenue"),
         _dec(aov.scalar(), 20).alias("avg_order_value"), "delivered_orders",
@@ -289,7 +289,7 @@ def headline_kpis(wh: Warehouse) -> DataFrame:
     delivered = wh.fact_orders.where(F.col("order_status") == DELIVERED)
     orders = delivered.agg(F.count(F.lit(1))).scalar()
     revenue = order_lines(wh, True).agg(F.sum("price")).scalar()
-    aov = _order_totals(wh).agg(F.avg("order_total")).scalar()
+    aov = _order_totals(wh).agg(mean_amount("order_total")).scalar()
     zero = F.lit(0).cast("decimal(20,2)")
     per_customer = F.when(customers > 0, orders.cast("double") / customers).otherwise(0.0)
     return _one_row(

@@ -14,13 +14,14 @@ import datetime as dt
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions import floor_days, local_time, percent
+from marketlens.functions import floor_days, local_time, mean_amount, percent
 from marketlens.operators import exact_quantiles, grouped_quantiles
 from marketlens.plans import kmeans
 from marketlens.plans.reports import DELIVERED
@@ -219,28 +220,29 @@ def cluster_sizes(labels: DataFrame) -> DataFrame:
                       percent(F.col("customers"), total).alias("percent")).orderBy("cluster")
 
 
+def _cents(value: Decimal | None) -> float | None:
+    return None if value is None else float(value.quantize(Decimal("0.01"), ROUND_HALF_UP))
+
+
 def cluster_profiles(labelled: DataFrame, by: str = "cluster") -> DataFrame:
     """Mean and median of each feature, total monetary and size per group,
-    rounded half up to two places (original units)."""
-    agg = labelled.groupBy(by).agg(
-        *[F.avg(F.col(f).cast("double")).alias(f"{f}_mean") for f in FEATURES],
-        F.sum("monetary").cast("double").alias("monetary_sum"),
-        F.count(F.lit(1)).alias("size"))
-    medians = {f: grouped_quantiles(labelled.select(by, F.col(f).cast("double").alias(f)), by, f, [0.5])
-               for f in FEATURES}
-    rows = agg.collect()
+    rounded half up to two places (original units). All figures stay decimals
+    until then, since a double holds no half cents."""
+    exact = labelled.select(by, *[F.col(f).cast("decimal(20,2)").alias(f) for f in FEATURES])
+    rows = exact.groupBy(by).agg(
+        *[mean_amount(f).alias(f"{f}_mean") for f in FEATURES],
+        F.sum("monetary").alias("monetary_sum"), F.count(F.lit(1)).alias("size")).collect()
+    medians = {f: grouped_quantiles(exact, by, f, [0.5]) for f in FEATURES}
     spark = labelled.sparkSession
     out = []
     for r in rows:
         g = r[by]
-        out.append((g, *[v for f in FEATURES for v in (r[f"{f}_mean"], medians[f].get(g, {}).get(0.5))],
-                    r["monetary_sum"], r["size"]))
+        figures = [v for f in FEATURES for v in (r[f"{f}_mean"], medians[f].get(g, {}).get(0.5))]
+        out.append((g, *map(_cents, [*figures, r["monetary_sum"]]), r["size"]))
     key_type = "int" if by == "cluster" else "string"
-    df = spark.createDataFrame(out, f"{by} {key_type}, " + ", ".join(
+    return spark.createDataFrame(out, f"{by} {key_type}, " + ", ".join(
         f"{f}_mean double, {f}_median double" for f in FEATURES)
-        + ", monetary_sum double, size bigint")
-    return df.select(by, *[F.round(c, 2).alias(c) for c in df.columns if c not in (by, "size")],
-                     "size").orderBy(by)
+        + ", monetary_sum double, size bigint").orderBy(by)
 
 
 def segment_rule(m: Column, r: Column, m50: float, m75: float, r50: float, r75: float,
@@ -272,16 +274,35 @@ def named_customers(labelled: DataFrame) -> DataFrame:
     return labelled.join(F.broadcast(names), "cluster")
 
 
-def pca_projection(z: DataFrame, features: Sequence[str] = SCALED) -> DataFrame:
-    """Projection on the first two principal components with explained variance.
+@dataclass(frozen=True)
+class Projection:
+    """Axes through the mean of the customers, with the share of the variance that
+    each of them explains."""
+
+    features: tuple[str, ...]
+    mean: tuple[float, ...]
+    axes: np.ndarray
+    explained: tuple[float | None, ...]
+
+    def columns(self) -> list[Column]:
+        """A row's place on the first two axes."""
+        return [sum((F.col(f) - F.lit(m)) * F.lit(float(self.axes[i, j]))
+                    for i, (f, m) in enumerate(zip(self.features, self.mean))).alias(f"pc{j + 1}") for j in range(2)]
+
+
+def fit_projection(z: DataFrame, features: Sequence[str] = SCALED) -> Projection | None:
+    """The principal components of scaled customers; none without customers.
 
     The covariance matrix is one aggregate (3 x 3); its eigen-decomposition
-    happens on the driver; the projection is a column expression.
+    happens on the driver. The largest entry of an axis is positive, the first one
+    of several that are equally large.
     """
     feats = list(features)
-    row = z.agg(*[F.avg(f).alias(f"m_{f}") for f in feats],
+    row = z.agg(F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f"m_{f}") for f in feats],
                 *[F.covar_pop(a, b).alias(f"c_{i}_{j}") for i, a in enumerate(feats)
                   for j, b in enumerate(feats) if j >= i]).first()
+    if not row["n"]:
+        return None
     d = len(feats)
     cov = np.zeros((d, d))
     for i in range(d):
@@ -291,17 +312,41 @@ def pca_projection(z: DataFrame, features: Sequence[str] = SCALED) -> DataFrame:
     order = np.argsort(values)[::-1]
     values, vectors = values[order], vectors[:, order]
     for j in range(d):
-        v = vectors[:, j]
-        if v[np.argmax(np.abs(v))] < 0:
-            vectors[:, j] = -v
+        size = np.abs(vectors[:, j])
+        if vectors[np.argmax(size >= size.max() - 1e-6), j] < 0:
+            vectors[:, j] *= -1
     total = float(values.sum())
-    evr = [float(v) / total if total > 0 else None for v in values]
-    centred = [F.col(f) - F.lit(row[f"m_{f}"]) for f in feats]
-    pcs = [sum(c * F.lit(float(vectors[i, j])) for i, c in enumerate(centred))
-           for j in range(2)]
-    return z.select("customer_id", pcs[0].alias("pc1"), pcs[1].alias("pc2"),
-                    F.lit(evr[0]).cast("double").alias("evr1"),
-                    F.lit(evr[1]).cast("double").alias("evr2"))
+    return Projection(tuple(feats), tuple(row[f"m_{f}"] for f in feats), vectors,
+                      tuple(float(v) / total if total > 0 else None for v in values))
+
+
+def pca_projection(z: DataFrame, features: Sequence[str] = SCALED) -> DataFrame:
+    """Customers on their first two principal components, with explained variance."""
+    found = fit_projection(z, features)
+    schema = "customer_id string, pc1 double, pc2 double, evr1 double, evr2 double"
+    if found is None:
+        return z.sparkSession.createDataFrame([], schema)
+    return z.select("customer_id", *found.columns(), *[
+        F.lit(found.explained[j]).cast("double").alias(f"evr{j + 1}") for j in range(2)])
+
+
+def segment_map(z: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
+    """Customers and cluster centres on the same two principal components, which
+    are those of the customers alone.
+
+    One row per point: ``point_id`` is the customer or "centre <cluster>". A centre
+    that no customer is nearest to is on the map too.
+    """
+    found = fit_projection(z)
+    if found is None:
+        return z.sparkSession.createDataFrame([], "point_id string, is_centre boolean, cluster int, pc1 double, pc2 double")
+    cluster, _ = kmeans.nearest(SCALED, np.array(centres, dtype=float))
+    customers = z.select(F.col("customer_id").alias("point_id"), F.lit(False).alias("is_centre"),
+                         cluster.alias("cluster"), *found.columns())
+    rows = [(f"centre {k}", True, k, *map(float, c)) for k, c in enumerate(centres)]
+    places = z.sparkSession.createDataFrame(rows, "point_id string, is_centre boolean, cluster int, " + ", ".join(
+        f"{f} double" for f in SCALED)).select("point_id", "is_centre", "cluster", *found.columns())
+    return customers.unionByName(places)
 
 
 def segment_revenue(named: DataFrame) -> DataFrame:

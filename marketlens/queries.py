@@ -21,7 +21,7 @@ from marketlens.plans import (
 )
 from marketlens.session import materialize, new_work_path
 from marketlens.sources.topic import TopicSource, read_topic, write_messages
-from marketlens.streaming import click_windows
+from marketlens.streaming import click_windows, late_events
 from marketlens.plans.warehouse import (
     Warehouse,
     build_all,
@@ -299,6 +299,12 @@ def clickstream_window_stream(spark: SparkSession, root: str) -> DataFrame:
                                            f"{base}/checkpoint")
 
 
+def late_click_events(spark: SparkSession, root: str) -> DataFrame:
+    """Run the late-event job over the whole topic and return its counts."""
+    base = new_work_path(spark, "late-events")
+    return late_events.run_late_events(spark, _topic(root), f"{base}/sink", f"{base}/checkpoint")
+
+
 # Recommendations.
 
 def _purchases(spark: SparkSession, root: str) -> DataFrame:
@@ -467,6 +473,12 @@ def pca_projection(spark: SparkSession, root: str) -> DataFrame:
     return segmentation.pca_projection(scaled_rfm(spark, root))
 
 
+def segment_map(spark: SparkSession, root: str) -> DataFrame:
+    """Customers and the centres of a fresh fit on two principal components."""
+    z = scaled_rfm(spark, root)
+    return segmentation.segment_map(z, segmentation.fit_segments(z)[1])
+
+
 def customer_segmentation(spark: SparkSession, root: str) -> DataFrame:
     """The segmentation job: segments, profiles and model written to a fresh
     folder; returns the segments as written."""

@@ -103,5 +103,29 @@ def read_star(spark: SparkSession, root: str):
     return Warehouse(lambda t: read_star_table(spark, root, t))
 
 
-__all__ = ["STAR_TABLES", "append_star_table", "create_star_table", "read_star",
+def query_star(spark: SparkSession, root: str, sql: str, params: dict | None = None) -> DataFrame:
+    """The result of an SQL query over the stored star tables, which it reads by name.
+
+    ``:name`` in the query stands for the value of ``params["name"]``. Spark binds
+    values to the parsed query, so quotes or SQL words in a value are only text; a
+    parameter without a value is an error. The names are views for the length of the
+    call; a view of the session's own that has one of these names is put back.
+    """
+    hidden = {t: spark.table(t) for t in STAR_TABLES if _is_temporary(spark, t)}
+    try:
+        for table in STAR_TABLES:
+            read_star_table(spark, root, table).createOrReplaceTempView(table)
+        return spark.sql(sql, args=params or {})
+    finally:
+        for table in STAR_TABLES:
+            spark.catalog.dropTempView(table)
+        for table, df in hidden.items():
+            df.createOrReplaceTempView(table)
+
+
+def _is_temporary(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
+
+
+__all__ = ["STAR_TABLES", "append_star_table", "create_star_table", "query_star", "read_star",
            "read_star_table", "star_schema"]

@@ -91,3 +91,26 @@ def test_pca_signs_and_ratios(spark):
     assert math.isclose(rows[0].evr1, vals[0] / vals.sum(), rel_tol=1e-9)
     pc1 = np.array([r.pc1 for r in rows])
     assert math.isclose(np.var(pc1), vals[0], rel_tol=1e-6)
+
+
+def test_profiles_round_half_cents_up(spark):
+    rows = [("a", 10, 1, Decimal("500.56"), 0), ("b", 13, 1, Decimal("516.27"), 0)]
+    df = spark.createDataFrame(rows, "customer_id string, recency int, frequency bigint, "
+                                     "monetary decimal(20,2), cluster int")
+    row = segmentation.cluster_profiles(df).first()
+    assert (row.monetary_mean, row.monetary_median, row.monetary_sum) == (508.42, 508.42, 1016.83)
+    assert (row.recency_mean, row.recency_median, row.size) == (11.5, 11.5, 2)
+
+
+def test_map_puts_centres_where_customers_are(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(50, 3)) * np.array([3.0, 1.0, 0.1])
+    z = spark.createDataFrame([(f"p{i}", *map(float, r)) for i, r in enumerate(x)],
+                              "customer_id string, recency_z double, frequency_z double, monetary_z double")
+    # The last centre is nearest to no customer.
+    points = {r.point_id: r for r in segmentation.segment_map(z, [x[4], x[7], [99.0, 0.0, 0.0]]).collect()}
+    assert len(points) == 53 and points["centre 2"].is_centre and points["p7"].cluster == 1
+    for centre, customer in (("centre 0", "p4"), ("centre 1", "p7")):
+        assert np.allclose([points[centre].pc1, points[centre].pc2], [points[customer].pc1, points[customer].pc2])
+    alone = {r.customer_id: (r.pc1, r.pc2) for r in segmentation.pca_projection(z).collect()}
+    assert alone["p9"] == (points["p9"].pc1, points["p9"].pc2)
