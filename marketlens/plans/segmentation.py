@@ -182,7 +182,7 @@ def quality_scores(z: DataFrame, labels: DataFrame) -> ClusterQuality:
     labelled = z.join(labels.select("customer_id", "cluster"), "customer_id")
     means = kmeans.cluster_means(labelled, SCALED)
     inertia, spread = kmeans.inertia_and_spread(labelled, SCALED, means)
-    sil = kmeans.silhouette(labelled, "customer_id", SCALED)
+    sil = kmeans.silhouette(labelled, SCALED)
     return ClusterQuality(inertia, sil, kmeans.davies_bouldin(means, spread))
 
 

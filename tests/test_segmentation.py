@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import numpy as np
 
-from marketlens.plans import segmentation
+from marketlens.plans import kmeans, segmentation
 
 
 def test_fences_remove_outlier(spark):
@@ -114,3 +114,43 @@ def test_map_puts_centres_where_customers_are(spark):
         assert np.allclose([points[centre].pc1, points[centre].pc2], [points[customer].pc1, points[customer].pc2])
     alone = {r.customer_id: (r.pc1, r.pc2) for r in segmentation.pca_projection(z).collect()}
     assert alone["p9"] == (points["p9"].pc1, points["p9"].pc2)
+
+
+def _scaled(spark, points):
+    return spark.createDataFrame([(f"p{i}", *map(float, x)) for i, x in enumerate(points)],
+                                 "customer_id string, recency_z double, frequency_z double, monetary_z double")
+
+
+def _plain_silhouette(x, label):
+    total = 0.0
+    groups = [x[label == c] for c in range(label.max() + 1)]
+    for point, own in zip(x, label):
+        means = [np.sqrt(((g - point) ** 2).sum(axis=1)).sum() / (len(g) - (c == own) or 1) for c, g in enumerate(groups)]
+        other = min(m for c, m in enumerate(means) if c != own)
+        total += (other - means[own]) / max(other, means[own]) if len(groups[own]) > 1 else 0
+    return total / len(x)
+
+
+def test_silhouette_of_many_points_and_one_alone(spark):
+    rng = np.random.default_rng(4)
+    x = np.vstack([rng.normal(size=(14_000, 3)), rng.normal(size=(7_000, 3)) * 0.01 + [2, 0, 0], [[2.2, 0.0, 0.0]]])
+    x[:, 1] = 0.0
+    label = np.repeat([0, 1, 2], [14_000, 7_000, 1])
+    rows = [(int(c), *map(float, p)) for c, p in zip(label, x)]
+    table = spark.createDataFrame(rows, "cluster int, recency_z double, frequency_z double, monetary_z double")
+    assert abs(kmeans.silhouette(table, segmentation.SCALED) - _plain_silhouette(x, label)) < 0.005
+
+
+def test_fit_does_not_depend_on_partitions(spark):
+    rng = np.random.default_rng(5)
+    z = _scaled(spark, rng.normal(size=(2000, 3)))
+    fits = [segmentation.fit_segments(z.repartition(n), restarts=3, max_iter=20)[1] for n in (4, 70)]
+    assert np.array_equal(*fits)
+
+
+def test_sweep_recommends_the_planted_number(spark):
+    rng = np.random.default_rng(6)
+    x = np.vstack([rng.normal(scale=0.2, size=(40, 3)) + c for c in ([0, 0, 0], [5, 0, 0], [0, 5, 0])])
+    rows = {r.k: r for r in segmentation.sweep_k(_scaled(spark, x), range(2, 6), restarts=3).collect()}
+    assert [k for k, r in rows.items() if r.recommended] == [3]
+    assert rows[2].inertia > rows[3].inertia > rows[5].inertia
