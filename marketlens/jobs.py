@@ -23,15 +23,19 @@ from marketlens.sources.raw import ORDINAL_FILE, ORDINAL_ROW, RawTables, read_ra
 
 def run_customer_segmentation(spark: SparkSession, raw_root: str, out_root: str,
                               k: int = 4, restarts: int = 20, max_iter: int = 300,
-                              seed: int = 42) -> DataFrame:
+                              seed: int = 42, identity: str = "customer_id") -> DataFrame:
     """RFM, outlier fences, scaling, k-means and names; writes the customer
-    segments, the cluster profiles and the model under ``out_root``."""
+    segments, the cluster profiles and the model under ``out_root``.
+
+    ``identity`` says who is a customer: a buyer record, or with
+    "customer_unique_id" a person with all their records.
+    """
     wh = warehouse_from_path(spark, raw_root, with_keys=False)
-    r = materialize(segmentation.rfm(segmentation.customer_orders(wh)))
+    r = materialize(segmentation.rfm(segmentation.customer_orders(wh), identity))
     clean = materialize(segmentation.rfm_outlier_filter(r))
     segments, model = segmentation.segment_customers(clean, k, restarts, max_iter, seed)
     segments = materialize(segments)
-    segments.write.mode("errorifexists").parquet(f"{out_root}/customer_segments")
+    segments.withColumnRenamed("customer_id", identity).write.mode("errorifexists").parquet(f"{out_root}/customer_segments")
     segmentation.cluster_profiles(segments).write.mode("errorifexists").parquet(
         f"{out_root}/cluster_profiles")
     segmentation.save_model(spark, model, f"{out_root}/model")

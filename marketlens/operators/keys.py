@@ -1,13 +1,13 @@
-"""Surrogate keys without a single-partition window.
-
-Rows are spread over a fixed number of hash buckets of their natural key. Each
-bucket's row count gives it a base offset (a map of at most ``buckets``
-entries, returned by a scalar subquery), and rows are numbered inside their
-bucket in natural-key order. Because the key is a plain projection, Catalyst
-drops the whole computation from any plan that does not use the key. Natural keys are unique by the time keys are assigned,
-so buckets are evenly filled and no single task sees a hot key. The numbering
-depends only on the set of natural keys, which makes a rerun assign the same
-keys to the same rows.
+"""Surrogate keys in one pass over the rows.
+
+Rows are spread over hash buckets of their natural key and numbered inside their
+bucket in natural-key order. Bucket b of n owns the keys b + 1, b + 1 + n, b + 1 + 2n
+and so on, so no bucket has to know how many rows another one has. Keys are unique,
+with gaps where a bucket has fewer rows than others. Natural keys are unique by the
+time keys are assigned, so buckets are evenly filled and no single task sees a hot key.
+Because the key is a plain projection, Catalyst drops the whole computation from
+any plan that does not use the key. The numbering depends only on the set of natural keys
+and the number of buckets, so a rerun assigns the same keys to the same rows.
 """
 
 from __future__ import annotations
@@ -17,31 +17,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
-
 
 def assign_surrogate_keys(df: DataFrame, natural_keys: Sequence[str], key_name: str,
-                          start: Column | int = 0,
-                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``key_name`` = start + 1, start + 2, ... (unique, positive longs).
+                          start: Column | int = 0, buckets: int | None = None) -> DataFrame:
+    """Add ``key_name``: unique longs above ``start``.
 
     ``start`` is usually the stored maximum key (a scalar subquery), so new
-    keys land above every stored one.
+    keys land above every stored one. There are as many buckets as the session
+    has shuffle partitions, unless ``buckets`` says otherwise.
     """
     keys = list(natural_keys)
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    tagged = df.withColumn("_bucket", bucket)
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset"))
-    offset_map = offsets.agg(
-        F.map_from_entries(F.collect_list(F.struct("_bucket", "_offset")))).scalar()
-    numbered = tagged.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys)))
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    out = numbered.withColumn(
-        key_name,
-        (F.coalesce(start_col.cast("long"), F.lit(0).cast("long"))
-         + F.element_at(offset_map, F.col("_bucket")) + F.col("_rn")).cast("long"))
-    return out.select(key_name, *df.columns)
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("long")
+    inside = F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys)).cast("long")
+    start_col = F.coalesce((start if isinstance(start, Column) else F.lit(start)).cast("long"), F.lit(0).cast("long"))
+    return (df.withColumn("_bucket", bucket)
+            .withColumn(key_name, start_col + (inside - 1) * buckets + F.col("_bucket") + 1)
+            .select(key_name, *df.columns))

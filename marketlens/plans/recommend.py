@@ -39,6 +39,14 @@ def purchases(wh: Warehouse) -> DataFrame:
             .select(*PURCHASE_COLUMNS))
 
 
+def by_person(p: DataFrame, wh: Warehouse) -> DataFrame:
+    """Purchases whose buyer is the person behind the buyer record, who may have
+    several records."""
+    people = wh.dim_customers.select("customer_id", "customer_unique_id")
+    return (p.join(people, "customer_id").drop("customer_id")
+            .withColumnRenamed("customer_unique_id", "customer_id").select(*PURCHASE_COLUMNS))
+
+
 def purchase_summary(p: DataFrame) -> DataFrame:
     """Lines and distinct buyers, products, orders and categories."""
     return p.agg(F.count(F.lit(1)).alias("lines"),
@@ -107,11 +115,7 @@ def top_categories(p: DataFrame, n: int = 10) -> DataFrame:
 def active_purchases(p: DataFrame, min_purchases: int = 5,
                      max_customers: int | None = 10_000) -> DataFrame:
     """Purchases of products with at least ``min_purchases`` lines, then only
-    the ``max_customers`` buyers with the most remaining lines (ties by id).
-
-    The buyer cap is a top-k whose result is at most ``max_customers`` ids,
-    so it is broadcast into the semi-join.
-    """
+    the ``max_customers`` buyers with the most remaining lines (ties by id)."""
     counts = p.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     kept = p.join(counts.where(F.col("n") >= min_purchases).select("product_id"),
                   "product_id", "left_semi")
@@ -119,7 +123,7 @@ def active_purchases(p: DataFrame, min_purchases: int = 5,
         return kept.select(*PURCHASE_COLUMNS)
     per_customer = kept.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
     chosen = top_k(per_customer, max_customers, [F.col("n").desc(), F.col("customer_id")])
-    return (kept.join(F.broadcast(chosen.select("customer_id")), "customer_id", "left_semi")
+    return (kept.join(chosen.select("customer_id"), "customer_id", "left_semi")
             .select(*PURCHASE_COLUMNS))
 
 
@@ -251,11 +255,11 @@ def pair_counts(b: DataFrame) -> DataFrame:
                     n_baskets.alias("baskets")))
 
 
-def association_rules(pairs: DataFrame, top_pairs: int = 1000, min_support: float = 0.001,
+def association_rules(pairs: DataFrame, top_pairs: int | None = 1000, min_support: float = 0.001,
                       min_lift: float = 1.5) -> DataFrame:
-    """Support, confidences and lift of the ``top_pairs`` commonest pairs that
-    pass both thresholds, strongest lift first."""
-    top = top_k(pairs, top_pairs, [F.col("pair_count").desc(), F.col("product_a"),
+    """Support, confidences and lift of the ``top_pairs`` commonest pairs (all, if
+    None) that pass both thresholds, strongest lift first."""
+    top = pairs if top_pairs is None else top_k(pairs, top_pairs, [F.col("pair_count").desc(), F.col("product_a"),
                                    F.col("product_b")])
     n = F.col("baskets").cast("double")
     c = F.col("pair_count").cast("double")
@@ -327,7 +331,7 @@ class RecommenderModel:
     """
 
     def __init__(self, p: DataFrame, min_purchases: int = 5,
-                 max_customers: int | None = 10_000, top_pairs: int = 1000,
+                 max_customers: int | None = 10_000, top_pairs: int | None = 1000,
                  min_support: float = 0.001, min_lift: float = 1.5, n: int = 10):
         self.purchases = materialize(p, "purchases")
         self._args = (min_purchases, max_customers, top_pairs, min_support, min_lift, n)
@@ -354,7 +358,7 @@ class RecommenderModel:
 
 
 def fit_recommender(p: DataFrame, min_purchases: int = 5, max_customers: int | None = 10_000,
-                    top_pairs: int = 1000, min_support: float = 0.001,
+                    top_pairs: int | None = 1000, min_support: float = 0.001,
                     min_lift: float = 1.5, n: int = 10) -> RecommenderModel:
     """Similarity, rules and popularity over purchases ``p`` (built on first use)."""
     return RecommenderModel(p, min_purchases, max_customers, top_pairs, min_support,
@@ -391,12 +395,19 @@ def recommend(model: RecommenderModel, customers: DataFrame, n: int = 10,
     positive). Unknown customers get the popularity list tagged
     'popularity'; customers without candidates (or, for collaborative,
     without a modelled product) get it tagged 'popularity_fallback'.
+
+    Recommendations depend on nothing but the products a customer owns, so they are
+    made for one customer of each set of products and shared with the others.
     """
     if method not in METHODS:
         raise ValueError(f"unknown recommendation method {method!r}")
     wanted = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     owned = (model.purchases.select("customer_id", "product_id").distinct()
              .join(wanted, "customer_id", "left_semi"))
+    alike = _alike(owned)
+    unknown = wanted.join(alike, "customer_id", "left_anti").withColumn(
+        "method", F.lit("popularity"))
+    owned = owned.join(alike.where(F.col("customer_id") == F.col("like")), "customer_id", "left_semi")
     known = owned.select("customer_id").distinct()
     scored = _scored(model, owned, method)
     if method == "collaborative":
@@ -438,17 +449,26 @@ def recommend(model: RecommenderModel, customers: DataFrame, n: int = 10,
     served = personal_rows.select("customer_id").distinct()
     popular = model.popularity.agg(F.collect_list(F.struct(
         "rank", "product_id", "score"))).scalar()
-    unknown = wanted.join(known, "customer_id", "left_anti").withColumn(
-        "method", F.lit("popularity"))
     fallback = (known.join(served, "customer_id", "left_anti")
                 .withColumn("method", F.lit("popularity_fallback")))
-    fallback_rows = (unknown.unionByName(fallback)
-                     .select("customer_id", "method", F.explode(popular).alias("p"))
-                     .select("customer_id", F.col("p.rank").cast("int").alias("rank"),
-                             F.col("p.product_id").alias("product_id"),
-                             F.lit(None).cast("string").alias("category"),
-                             F.col("p.score").alias("score"), "method"))
-    return personal_rows.unionByName(fallback_rows)
+
+    def popular_rows(people: DataFrame) -> DataFrame:
+        return (people.select("customer_id", "method", F.explode(popular).alias("p"))
+                .select("customer_id", F.col("p.rank").cast("int").alias("rank"),
+                        F.col("p.product_id").alias("product_id"),
+                        F.lit(None).cast("string").alias("category"),
+                        F.col("p.score").alias("score"), "method"))
+
+    rows = personal_rows.unionByName(popular_rows(fallback))
+    shared = rows.withColumnRenamed("customer_id", "like").join(alike, "like").select(*rows.columns)
+    return shared.unionByName(popular_rows(unknown))
+
+
+def _alike(owned: DataFrame) -> DataFrame:
+    """``customer_id`` and ``like``, the first customer with the same products."""
+    sets = owned.groupBy("customer_id").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
+    first = sets.groupBy("products").agg(F.min("customer_id").alias("like"))
+    return materialize(sets.join(first, "products").select("customer_id", "like"), "alike")
 
 
 def _pool_length(short: DataFrame, n: int) -> int:
@@ -538,16 +558,18 @@ def evaluate(recs: DataFrame, truth: DataFrame, k: int = 10) -> DataFrame:
         "precision_at_k", "recall_at_k", "avg_hits")
 
 
-def recommendation_evaluation(p: DataFrame, n: int = 1000, k: int = 10, seed: int = 42,
+def recommendation_evaluation(p: DataFrame, n: int | None = 1000, k: int = 10, seed: int = 42,
                               train: float = 0.8, **fit_args) -> DataFrame:
-    """Fit both recommenders on the training lines and score them on the test lines."""
+    """Fit both recommenders on the training lines and score them on the test lines
+    of ``n`` buyers with lines on both sides (all of them, if None)."""
     split = materialize(temporal_split(materialize(p), train))
     train_p = split.where(F.col("split") == "train").select(*PURCHASE_COLUMNS)
     test_p = split.where(F.col("split") == "test").select(*PURCHASE_COLUMNS)
     both = (train_p.select("customer_id").distinct()
             .join(test_p.select("customer_id").distinct(), "customer_id"))
-    cohort = top_k(both.withColumn("_h", F.xxhash64(F.lit(seed), F.col("customer_id"))), n,
-                   [F.col("_h"), F.col("customer_id")]).select("customer_id")
+    cohort = materialize(both, "cohort") if n is None else top_k(
+        both.withColumn("_h", F.xxhash64(F.lit(seed), F.col("customer_id"))), n,
+        [F.col("_h"), F.col("customer_id")]).select("customer_id")
     truth = (test_p.join(cohort, "customer_id", "left_semi")
              .select("customer_id", "product_id").distinct())
     model = fit_recommender(train_p, **fit_args)

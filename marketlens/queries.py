@@ -321,23 +321,23 @@ def purchases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purchase_summary(spark: SparkSession, root: str) -> DataFrame:
-    return recommend.purchase_summary(_purchases(spark, root))
+    return recommend.purchase_summary(purchases(spark, root))
 
 
 def basket_stats(spark: SparkSession, root: str) -> DataFrame:
-    return recommend.basket_stats(_purchases(spark, root))
+    return recommend.basket_stats(purchases(spark, root))
 
 
 def basket_size_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return recommend.basket_size_histogram(_purchases(spark, root))
+    return recommend.basket_size_histogram(purchases(spark, root))
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
-    return recommend.top_products(_purchases(spark, root))
+    return recommend.top_products(purchases(spark, root))
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
-    return recommend.top_categories(_purchases(spark, root))
+    return recommend.top_categories(purchases(spark, root))
 
 
 def _active(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -393,11 +393,11 @@ def rule_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def popularity_scores(spark: SparkSession, root: str) -> DataFrame:
-    return recommend.popularity_scores(_purchases(spark, root))
+    return recommend.popularity_scores(purchases(spark, root))
 
 
 def popular_products(spark: SparkSession, root: str) -> DataFrame:
-    return recommend.popular_products(_purchases(spark, root))
+    return recommend.popular_products(purchases(spark, root))
 
 
 def recommendation_table(spark: SparkSession, root: str) -> DataFrame:
@@ -559,3 +559,16 @@ def repeat_customers_by_person(spark: SparkSession, root: str) -> DataFrame:
 def rfm_by_person(spark: SparkSession, root: str) -> DataFrame:
     orders = segmentation.customer_orders(_wh(spark, root))
     return segmentation.rfm(orders, identity="customer_unique_id")
+
+
+def segment_customers_by_person(spark: SparkSession, root: str) -> DataFrame:
+    """The segmentation job with persons as customers."""
+    return jobs.run_customer_segmentation(spark, root, new_work_path(spark, "segmentation"), identity="customer_unique_id")
+
+
+def recommendation_evaluation_by_person(spark: SparkSession, root: str) -> DataFrame:
+    """Both recommenders measured on everyone who bought before and after the cut,
+    fitted to all buyers and all pairs of products."""
+    wh = _wh(spark, root)
+    p = recommend.by_person(recommend.purchases(wh), wh)
+    return recommend.recommendation_evaluation(p, n=None, max_customers=None, top_pairs=None)

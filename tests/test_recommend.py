@@ -94,3 +94,41 @@ def test_basket_size_histogram(spark):
     equal = bins([3, 3])
     assert equal[0][0] == 2.5 and equal[19][1] == 3.5 and equal[10] == (3.0, 3.05, 2)
     assert bins([]) == {}
+
+
+def test_buyers_of_the_same_products_share_their_recommendations(spark):
+    p = purchases(spark, [("o1", "u1", "A"), ("o2", "u2", "A"), ("o2", "u2", "B"), ("o3", "u3", "A"), ("o4", "u4", "A"),
+                          ("o4", "u4", "B"), ("o5", "u5", "C"), ("o6", "u5", "A")])
+    model = recommend.fit_recommender(p, min_purchases=1, min_support=0, min_lift=0)
+    everyone = p.select("customer_id").distinct()
+    for method in recommend.METHODS:
+        rows = {}
+        for r in recommend.recommend(model, everyone, 5, method).collect():
+            rows.setdefault(r.customer_id, set()).add((r.rank, r.product_id, r.score, r.method))
+        alone = recommend.recommend(model, everyone.where("customer_id = 'u3'"), 5, method).collect()
+        assert rows["u1"] == rows["u3"] == {(r.rank, r.product_id, r.score, r.method) for r in alone}
+        assert rows["u2"] == rows["u4"] != rows["u1"]
+
+
+def test_association_scores_are_summed_lifts(spark):
+    p = purchases(spark, [("o1", "u1", "A"), ("o1", "u1", "B"), ("o2", "u2", "A"), ("o2", "u2", "C"), ("o3", "u3", "B"),
+                          ("o3", "u3", "D"), ("o4", "u4", "A"), ("o5", "u5", "E")])
+    model = recommend.fit_recommender(p, min_purchases=1, min_support=0, min_lift=0)
+    wanted = spark.createDataFrame([("u4",), ("u5",)], "customer_id string")
+    rows = recommend.recommend(model, wanted, 3, "association").collect()
+    lift = {frozenset((r.product_a, r.product_b)): r.lift for r in model.rules.collect()}
+    ab, ac = lift[frozenset("AB")], lift[frozenset("AC")]
+    mine = sorted((r.rank, r.product_id, r.score) for r in rows if r.customer_id == "u4")
+    assert mine == [(1, "C", 1.0), (2, "B", ab / ac)]
+    # No rule has E, so its buyer gets the popular products.
+    assert {r.method for r in rows if r.customer_id == "u5"} == {"popularity_fallback"}
+
+
+def test_evaluation_of_persons_with_lines_on_both_sides(spark):
+    import datetime as dt
+
+    # The same eight persons buy A, then B; the last two lines are the test.
+    rows = [(f"o{i}", 1, f"u{i % 8}", "AB"[i // 8], "c", Decimal("1.00"), dt.datetime(2022, 1, 1 + i)) for i in range(10)]
+    found = recommend.recommendation_evaluation(spark.createDataFrame(rows, COLS), n=None, max_customers=None, top_pairs=None,
+                                                min_purchases=1).collect()
+    assert [(r.method, r.customers, r.avg_hits) for r in found] == [("association", 2, 0.0), ("collaborative", 2, 0.0)]
