@@ -25,6 +25,9 @@ from marketlens.llm.text import Words, ragged, slices, text_bytes
 from marketlens.session import materialize
 
 K1, B = 1.2, 0.75
+#: A word's contribution to a score counts in these parts, rounded, so that scores are sums
+#: of whole numbers and the same in any order.
+UNITS = 1_000_000
 #: Neighbouring documents that share a bound, and words per shard.
 BLOCK, SHARD_WORDS = 32, 1 << 22
 #: Query words that are sent to the shards at a time.
@@ -127,7 +130,8 @@ class Shard:
         counts = self.places[at + 1] - self.places[at]
         runs = ragged(self.places[at], counts)
         weights, blocks = np.repeat(weights, counts), self.blocks[runs]
-        bounds = np.bincount(blocks, weights=weights * self.most[runs]) * (1 + 1e-6)
+        weights = weights.astype(float) * UNITS
+        bounds = np.bincount(blocks, weights=np.ceil(weights * self.most[runs]))
         order = np.argsort(-bounds, kind="stable")
         order = order[bounds[order] > 0]
         best_docs, best = np.zeros(0, np.int64), np.zeros(0)
@@ -141,14 +145,14 @@ class Shard:
             postings = ragged(self.runs[runs[mine]], sizes)
             docs = self.docs[postings]
             low = docs.min()
-            scores = np.bincount(docs - low, weights=self.gains[postings] * np.repeat(weights[mine], sizes))
+            scores = np.bincount(docs - low, weights=np.rint(self.gains[postings] * np.repeat(weights[mine], sizes)))
             found = np.flatnonzero(scores > 0)
             best_docs, best = np.r_[best_docs, found + low], np.r_[best, scores[found]]
             if len(best) > k:
                 enough = np.partition(best, -k)[-k]
                 best_docs, best = best_docs[best >= enough], best[best >= enough]
             start, step = start + step, step * 2
-        ranked = sorted(zip(best.round(4).tolist(), best_docs.tolist()), key=lambda r: (-r[0], self.ids[r[1]] is None, self.ids[r[1]]))
+        ranked = sorted(zip((best / UNITS).tolist(), best_docs.tolist()), key=lambda r: (-r[0], self.ids[r[1]] is None, self.ids[r[1]]))
         return [(score, self.ids[doc]) for score, doc in ranked[:k]]
 
 
