@@ -111,7 +111,7 @@ def load_batch(spark: SparkSession, raw: RawTables, root: str,
     """Load one batch of raw extracts into the star schema under ``root``.
 
     Inserts only unseen natural keys, with surrogate keys above the stored
-    maximum; checks every constraint on the resulting tables before writing
+    maximum; checks every constraint on the new rows before writing
     anything, and writes the raw batch's staging tables. Returns
     (table_name, inserted, records) per star table.
     """
@@ -119,9 +119,9 @@ def load_batch(spark: SparkSession, raw: RawTables, root: str,
     load_id = load_ts.strftime("%Y%m%dT%H%M%S")
     existing = star.read_star(spark, root)
     staged = staging.stage(raw)
-    new, full = build_warehouse(staged, load_ts, existing=existing, materialize_new=True)
+    new, _ = build_warehouse(staged, load_ts, existing=existing, materialize_new=True)
     build_all(new)
-    quality.assert_constraints(full)
+    quality.assert_constraints(new, existing)
     staging.write_staging(staged, f"{root}/batches/{load_id}", mode="overwrite")
     inserted = _write_new_rows(new, root, load_id)
     counts = quality.table_counts(star.read_star(spark, root)).collect()

@@ -46,37 +46,54 @@ def _duplicated_rows(df: DataFrame, column: str) -> Column:
     return counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))).scalar()
 
 
+def _stored_values(df: DataFrame, column: str, stored: DataFrame) -> Column:
+    """Rows whose non-null ``column`` value a stored row already has."""
+    return (df.select(column).where(F.col(column).isNotNull())
+            .join(stored.select(column), column, "left_semi").agg(F.count(F.lit(1))).scalar())
+
+
 def _rule_row(table: str, rule: str, column: str, value: Column) -> Column:
     return F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                     F.lit(column).alias("column_name"),
                     value.cast("long").alias("violations"))
 
 
-def check_constraints(wh: Warehouse) -> DataFrame:
+def check_constraints(wh: Warehouse, stored: Warehouse | None = None) -> DataFrame:
     """One row per rule: primary key, unique, not null, foreign key and length.
 
     Each table is scanned once for its null and length counts; duplicate
     counts and foreign-key misses come from grouped counts and anti-joins used
     as scalar subqueries. ``violations`` counts offending rows; a load writes
     only when every count is zero.
+
+    With ``stored``, ``wh`` holds the new rows of a batch. These are then checked
+    against each other and against the stored keys, so the work grows with the
+    batch; stored rows are not checked again.
     """
+    def duplicates(table: str, column: str) -> Column:
+        own = _duplicated_rows(wh.table(table), column)
+        return own if stored is None else own + _stored_values(wh.table(table), column, stored.table(table))
+
+    def keys(table: str, column: str, name: str) -> DataFrame:
+        new = wh.table(table).select(F.col(column).alias(name))
+        return new if stored is None else new.unionByName(stored.table(table).select(F.col(column).alias(name)))
+
     parts: list[DataFrame] = []
     for table in STAR_TABLES:
         df = wh.table(table)
         key = SURROGATE_KEYS[table]
         rules = [_rule_row(table, "primary_key", key,
-                           F.count_if(F.col(key).isNull()) + _duplicated_rows(df, key))]
+                           F.count_if(F.col(key).isNull()) + duplicates(table, key))]
         if table in UNIQUE_COLUMNS:
             col = UNIQUE_COLUMNS[table]
-            rules.append(_rule_row(table, "unique", col, _duplicated_rows(df, col)))
+            rules.append(_rule_row(table, "unique", col, duplicates(table, col)))
             rules.append(_rule_row(table, "not_null", col, F.count_if(F.col(col).isNull())))
         for (child, col), (parent, pcol) in FOREIGN_KEYS.items():
             if child != table:
                 continue
             rules.append(_rule_row(table, "not_null", col, F.count_if(F.col(col).isNull())))
-            known = wh.table(parent).select(F.col(pcol).alias(col))
             missing = (df.select(col).where(F.col(col).isNotNull())
-                       .join(known, col, "left_anti").agg(F.count(F.lit(1))).scalar())
+                       .join(keys(parent, pcol, col), col, "left_anti").agg(F.count(F.lit(1))).scalar())
             rules.append(_rule_row(table, "foreign_key", col, F.coalesce(missing, F.lit(0))))
         for col, limit in LENGTH_LIMITS.get(table, {}).items():
             rules.append(_rule_row(table, "length", col, F.count_if(F.length(col) > limit)))
@@ -85,13 +102,14 @@ def check_constraints(wh: Warehouse) -> DataFrame:
     return _union_all(parts)
 
 
-def assert_constraints(wh: Warehouse) -> None:
-    """Raise when any constraint has violations (the gate before writing)."""
+def assert_constraints(wh: Warehouse, stored: Warehouse | None = None) -> None:
+    """Raise when any constraint has violations (the gate before writing a batch
+    ``wh`` to the ``stored`` tables)."""
     allowed = F.lit(False)
     for table, col in NULLABLE_FOREIGN_KEYS:
         allowed |= ((F.col("table_name") == table) & (F.col("column_name") == col)
                     & (F.col("rule") == "not_null"))
-    bad = check_constraints(wh).where((F.col("violations") > 0) & ~allowed).collect()
+    bad = check_constraints(wh, stored).where((F.col("violations") > 0) & ~allowed).collect()
     if bad:
         detail = ", ".join(f"{r.table_name}.{r.column_name} {r.rule}={r.violations}"
                            for r in bad)

@@ -14,13 +14,12 @@ and is replaced if the batch runs again after a stop.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.plans.clickstream import parse_click_messages
 from marketlens.sources.topic import TopicSource, read_topic_stream
-from marketlens.streaming.click_windows import WATERMARK, WINDOW
+from marketlens.streaming.click_windows import WATERMARK, WINDOW, read_written
 
 EVENT_SCHEMA = ("kafka_partition int, kafka_offset bigint, kafka_timestamp timestamp, event_type string, "
                 "event_time timestamp, window_start timestamp, window_end timestamp, batch_id bigint")
@@ -31,16 +30,6 @@ def _minute() -> Column:
     return F.date_trunc("minute", "kafka_timestamp")
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A table of the sink; one that no batch has written yet is empty."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def mark_late(events: DataFrame, peaks: DataFrame, delay: str = WATERMARK) -> DataFrame:
     """Late rows of ``events``, which hold every message of the minutes they reach
     into; ``peaks`` has the latest event time of these and all earlier minutes."""
@@ -66,14 +55,14 @@ def _store_batch(sink: str, size: str, delay: str):
         window = F.window("event_time", size)
         put(batch.select("kafka_partition", "kafka_offset", "kafka_timestamp", "event_type", "event_time",
                          window.start.alias("window_start"), window.end.alias("window_end")), "events")
-        events = _stored(spark, f"{sink}/events", EVENT_SCHEMA)
+        events = read_written(spark, f"{sink}/events", EVENT_SCHEMA)
         mine = events.where(F.col("batch_id") == batch_id)
         put(mine.groupBy(_minute().alias("minute")).agg(F.max("event_time").alias("latest")), "peaks")
         first = mine.agg(F.min(_minute())).scalar()
         # No earlier message can change by what this batch holds.
         touched = events.where((F.col("batch_id") <= batch_id) & (F.col("kafka_timestamp") >= first))
-        late = mark_late(touched.drop("batch_id"), _stored(spark, f"{sink}/peaks", PEAK_SCHEMA), delay)
-        known = _stored(spark, f"{sink}/late", EVENT_SCHEMA).where(F.col("batch_id") < batch_id)
+        late = mark_late(touched.drop("batch_id"), read_written(spark, f"{sink}/peaks", PEAK_SCHEMA), delay)
+        known = read_written(spark, f"{sink}/late", EVENT_SCHEMA).where(F.col("batch_id") < batch_id)
         put(late.join(known, ["kafka_partition", "kafka_offset"], "left_anti"), "late")
     return write
 
@@ -91,14 +80,14 @@ def run_late_events(spark: SparkSession, source: TopicSource, sink: str, checkpo
 
 def read_late_events(spark: SparkSession, sink: str) -> DataFrame:
     """Every late event once, with its partition and offset."""
-    return _stored(spark, f"{sink}/late", EVENT_SCHEMA).drop("batch_id")
+    return read_written(spark, f"{sink}/late", EVENT_SCHEMA).drop("batch_id")
 
 
 def late_event_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Events and late events per window and event type. Messages without an event
     time join no window."""
     window = ["window_start", "window_end", "event_type"]
-    events = _stored(spark, f"{sink}/events", EVENT_SCHEMA).where("window_start IS NOT NULL")
+    events = read_written(spark, f"{sink}/events", EVENT_SCHEMA).where("window_start IS NOT NULL")
     both = events.select(*window, F.lit(False).alias("late")).unionByName(
         read_late_events(spark, sink).select(*window, F.lit(True).alias("late")))
     return both.groupBy(*window).agg(F.count_if(~F.col("late")).alias("events"), F.count_if("late").alias("late_events"))

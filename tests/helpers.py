@@ -1,14 +1,18 @@
 """Small hand-made raw tables for the tests."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.schemas import RAW_SCHEMAS
-from marketlens.sources.raw import RawTables
+from marketlens.sources.raw import ORDINAL_FILE, ORDINAL_ROW, RawTables
 
 
 def raw_tables(spark: SparkSession, **rows) -> RawTables:
     """Raw extracts from lists of tuples; tables not given are empty."""
     frames = {t: spark.createDataFrame(rows.get(t, []), RAW_SCHEMAS[t]) for t in RAW_SCHEMAS}
+    # Points carry their place in the files, which decides between those of one prefix.
+    frames["mkt_geolocation"] = frames["mkt_geolocation"].coalesce(1).withColumns(
+        {ORDINAL_FILE: F.lit("made"), ORDINAL_ROW: F.monotonically_increasing_id()})
     return RawTables(frames)
 
 

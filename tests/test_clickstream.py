@@ -132,3 +132,22 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
             max_files_per_trigger=1)
     _within_bounds(_final_counts(state))
     assert os.path.isdir(f"{scratch}/ckpt/offsets")
+
+
+def test_merged_windows_keep_reads_small(spark, scratch):
+    start = dt.datetime(2023, 11, 24)
+    write = click_windows._upsert_batch(scratch, merge_every=3)
+    expected = {}
+    # The last batch runs twice, as after a stop.
+    for batch_id in (0, 1, 2, 3, 4, 5, 6, 7, 8, 8):
+        rows = [(start + dt.timedelta(seconds=30 * w), start + dt.timedelta(seconds=30 * w + 30), kind, 10 * batch_id + w, 1, 1)
+                for w in (batch_id // 2, batch_id) for kind in ("view", None)]
+        expected |= {(r[0], r[2]): r[3] for r in rows}
+        write(spark.createDataFrame(rows, click_windows.STATE_SCHEMA), batch_id)
+        state = click_windows.read_window_state(spark, scratch)
+        assert {(r.window_start, r.event_type): r.event_count for r in state.collect()} == expected
+    assert all("/merged/upto=8/" in f for f in _files_read(state))
+
+
+def _files_read(df):
+    return [r[0] for r in df.select(F.input_file_name()).distinct().collect() if r[0]]
