@@ -14,6 +14,7 @@ from marketlens import jobs
 from marketlens.plans import (
     clickstream,
     exploration,
+    insights,
     quality,
     recommend,
     reports,
@@ -549,6 +550,28 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return jobs.run_product_recommendations(spark, root, new_work_path(spark, "recommend"))
 
 
+# Questions across tables.
+
+def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return insights.retention_cohorts(_wh(spark, root))
+
+
+def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return insights.seller_scorecard(_wh(spark, root))
+
+
+def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+    return insights.reconcile_payments(_raw(spark, root))
+
+
+def product_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return insights.product_conversion(read_topic(spark, _topic(root)), _wh(spark, root))
+
+
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    return insights.abandoned_carts(read_topic(spark, _topic(root)), _wh(spark, root))
+
+
 # Person-level views (customer_unique_id): one buyer record exists per order,
 # so repeat buying only shows when records are grouped by person.
 
