@@ -177,17 +177,18 @@ class ClusterQuality:
     davies_bouldin: float | None
 
 
-def quality_scores(z: DataFrame, labels: DataFrame) -> ClusterQuality:
-    """Inertia, silhouette and Davies-Bouldin index; centres are cluster means."""
+def quality_scores(z: DataFrame, labels: DataFrame, tolerance: float = kmeans.TOLERANCE) -> ClusterQuality:
+    """Inertia, silhouette (at most ``tolerance`` off) and Davies-Bouldin index;
+    centres are cluster means."""
     labelled = z.join(labels.select("customer_id", "cluster"), "customer_id")
     means = kmeans.cluster_means(labelled, SCALED)
     inertia, spread = kmeans.inertia_and_spread(labelled, SCALED, means)
-    sil = kmeans.silhouette(labelled, SCALED)
+    sil = kmeans.silhouette(labelled, SCALED, tolerance)
     return ClusterQuality(inertia, sil, kmeans.davies_bouldin(means, spread))
 
 
-def cluster_quality(z: DataFrame, labels: DataFrame) -> DataFrame:
-    q = quality_scores(z, labels)
+def cluster_quality(z: DataFrame, labels: DataFrame, tolerance: float = kmeans.TOLERANCE) -> DataFrame:
+    q = quality_scores(z, labels, tolerance)
     return z.sparkSession.createDataFrame(
         [(q.inertia, q.silhouette, q.davies_bouldin)],
         "inertia double, silhouette double, davies_bouldin double")
