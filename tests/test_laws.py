@@ -55,7 +55,9 @@ def test_pca_matches_numpy(spark, scaled):
     order = np.argsort(vals)[::-1]
     vals, vecs = vals[order], vecs[:, order]
     for j in range(2):
-        v = vecs[:, j] * np.sign(vecs[np.argmax(np.abs(vecs[:, j])), j])
+        # Two features have equally large entries here; the first of them is positive.
+        size = np.abs(vecs[:, j])
+        v = vecs[:, j] * np.sign(vecs[np.argmax(size >= size.max() - 1e-6), j])
         assert np.allclose(xc @ v, got[f"pc{j + 1}"].to_numpy(), atol=1e-9)
     assert np.isclose(got["evr1"].iloc[0], vals[0] / vals.sum())
 
