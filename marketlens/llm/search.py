@@ -1,23 +1,26 @@
 """Exact top-k search by BM25 over an inverted index in shards.
 
 The index is a table with one row per shard: the shard's words in order of
-their hash, and for each word the documents that have it. Neighbouring documents
-form blocks, and every word knows its greatest contribution to each block. For a
-query, the sum of these is a bound on all scores in a block. Blocks are scored in
-the order of their bounds, until no bound reaches the k-th best score so far.
+their hash, and for each word the documents that have it. Queries are packed into
+blocks, also a table, and every block meets every shard in a task of its own.
+
+A query's words are mostly frequent ones, whose long lists decide little. Their
+greatest contributions to each document are therefore added for many queries at a time, as
+a product of two matrices, which together with the exact sum over the rare words bounds
+each document's score. Only documents whose bound reaches the k-th best are
+scored exactly.
 
 Word frequencies, document count and mean length are those of all shards, so the
-best documents of each shard merge into exactly the best of all. Queries come in
-groups of bounded size, each of which is sent to all shards.
+best documents of each shard merge into exactly the best of all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +31,12 @@ K1, B = 1.2, 0.75
 #: A word's contribution to a score counts in these parts, rounded, so that scores are sums
 #: of whole numbers and the same in any order.
 UNITS = 1_000_000
-#: Neighbouring documents that share a bound, and words per shard.
-BLOCK, SHARD_WORDS = 32, 1 << 22
-#: Query words that are sent to the shards at a time.
-GROUP_WORDS = 8_000_000
+#: Words and documents per shard, and words per block of queries.
+SHARD_WORDS, SHARD_DOCS, BLOCK_WORDS = 1 << 22, 1 << 16, 1 << 19
+#: A word is frequent in a shard if at least one document in so many has it.
+FREQUENT = 16
+#: Rounding of the matrix product for each word, as a share of the greatest bound.
+ROUNDING = 1e-7
 
 
 def _postings(words: Words) -> tuple[np.ndarray, ...]:
@@ -67,7 +72,7 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts.append(Words(*text_bytes(part.column("text"))))
             ids.append(part.column("doc_id"))
             held += len(parts[-1].hashes)
-            if held >= SHARD_WORDS:
+            if held >= SHARD_WORDS or sum(map(len, ids)) >= SHARD_DOCS:
                 yield shard()
                 ids, parts, held = [], [], 0
     if parts:
@@ -98,62 +103,84 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["query_id", "term"])
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of queries: their ids, the place of each one's first word, all words and weights."""
+    for batch in batches:
+        sizes = pc.list_value_length(batch.column("terms")).to_numpy()
+        run = np.cumsum(sizes) // BLOCK_WORDS
+        cuts = [0, *(np.flatnonzero(np.diff(run)) + 1), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                part = batch.slice(start, end - start)
+                arrays = [np.r_[0, np.cumsum(sizes[start:end])], part.column("terms").flatten().to_numpy(),
+                          part.column("weights").flatten().to_numpy().astype(np.float32)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part.column("query_id").to_pylist()], pa.list_(part.schema.field("query_id").type)),
+                     *[pa.array([x.tobytes()], pa.binary()) for x in arrays]], ["names", "starts", "asked", "weights"])
+
+
 class Shard:
     """One row of the index, ready to be searched."""
 
     def __init__(self, row: dict, mean_length: float):
         read = lambda name, kind: np.frombuffer(row[name], kind)
         self.ids, self.terms = row["ids"], read("terms", np.int64).view(np.uint64)
-        places, self.docs = read("places", np.int64), read("docs", np.int32)
+        self.places, self.docs = read("places", np.int64), read("docs", np.int32)
         counts, lengths = read("counts", np.int32), read("lengths", np.int64)
         norm = (K1 * (1 - B + B * lengths / max(mean_length, 1e-9))).astype(np.float32)
         self.gains = (counts * np.float32(K1 + 1) / (counts + norm[self.docs])).astype(np.float32)
-        # Runs of postings of one word in one block, with their greatest gain.
-        block = self.docs // BLOCK
-        new = np.ones(len(block), bool)
-        new[1:] = block[1:] != block[:-1]
-        new[places[:-1]] = True
-        self.runs = np.flatnonzero(new)
-        self.sizes = np.diff(np.append(self.runs, len(block)))
-        self.blocks = block[self.runs]
-        self.most = np.maximum.reduceat(self.gains, self.runs) if len(block) else self.gains
-        self.places = np.searchsorted(self.runs, places)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float = -1.0) -> list[tuple[float, int]]:
-        """The k best ``(score, id)`` among documents that share a word with the
-        query, ties by id."""
-        at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
-        known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
+        size = len(self.ids)
+        self.rank = np.empty(size, np.int64)
+        self.rank[sorted(range(size), key=lambda i: (self.ids[i] is None, self.ids[i]))] = np.arange(size)
+        # Gains of the frequent words in every document; the matrix is never larger than the shard allows.
+        found = np.diff(self.places)
+        frequent = np.flatnonzero(found * FREQUENT >= size)
+        frequent = frequent[np.argsort(-found[frequent], kind="stable")][:4 * SHARD_WORDS // max(size, 1)]
+        self.slot = np.full(len(self.terms), -1)
+        self.slot[frequent] = np.arange(len(frequent))
+        self.matrix = np.zeros((len(frequent), size), np.float32)
+        postings = ragged(self.places[frequent], found[frequent])
+        self.matrix[np.repeat(np.arange(len(frequent)), found[frequent]), self.docs[postings]] = self.gains[postings]
+
+    def search(self, starts: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the places and scores of the k best documents that share a
+        word with it, ties by id. Query i has the words from ``starts[i]`` on."""
+        if not len(self.terms):
+            return
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        known = self.terms[at] == terms
+        starts = np.r_[0, np.cumsum(known)][starts]
         at, weights = at[known], weights[known]
-        if not len(at):
-            return []
-        counts = self.places[at + 1] - self.places[at]
-        runs = ragged(self.places[at], counts)
-        weights, blocks = np.repeat(weights, counts), self.blocks[runs]
-        weights = weights.astype(float) * UNITS
-        bounds = np.bincount(blocks, weights=np.ceil(weights * self.most[runs]))
-        order = np.argsort(-bounds, kind="stable")
-        order = order[bounds[order] > 0]
-        best_docs, best = np.zeros(0, np.int64), np.zeros(0)
-        start, step, enough = 0, 4, least
-        while start < len(order) and bounds[order[start]] >= enough:
-            take = order[start:start + step]
-            chosen = np.zeros(len(bounds), bool)
-            chosen[take[bounds[take] >= enough]] = True
-            mine = np.flatnonzero(chosen[blocks])
-            sizes = self.sizes[runs[mine]]
-            postings = ragged(self.runs[runs[mine]], sizes)
-            docs = self.docs[postings]
-            low = docs.min()
-            scores = np.bincount(docs - low, weights=np.rint(self.gains[postings] * np.repeat(weights[mine], sizes)))
-            found = np.flatnonzero(scores > 0)
-            best_docs, best = np.r_[best_docs, found + low], np.r_[best, scores[found]]
-            if len(best) > k:
-                enough = np.partition(best, -k)[-k]
-                best_docs, best = best_docs[best >= enough], best[best >= enough]
-            start, step = start + step, step * 2
-        ranked = sorted(zip((best / UNITS).tolist(), best_docs.tolist()), key=lambda r: (-r[0], self.ids[r[1]] is None, self.ids[r[1]]))
-        return [(score, self.ids[doc]) for score, doc in ranked[:k]]
+        slots = self.slot[at]
+        most = max((1 << 19) // len(self.ids), 1)
+        for first in range(0, len(starts) - 1, most):
+            cuts = starts[first:first + most + 1]
+            mine = slice(cuts[0], cuts[-1])
+            query, slot = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts)), slots[mine]
+            share = np.zeros((len(cuts) - 1, len(self.matrix)), np.float32)
+            share[query[slot >= 0], slot[slot >= 0]] = weights[mine][slot >= 0]
+            for bounds, a, b in zip(share @ self.matrix, cuts, cuts[1:]):
+                yield self._best(bounds, at[a:b], slots[a:b], weights[a:b].astype(float) * UNITS, k)
+
+    def _best(self, bounds: np.ndarray, at: np.ndarray, slots: np.ndarray, weights: np.ndarray, k: int):
+        rare = slots < 0
+        places = self.places[at[rare]]
+        counts = self.places[at[rare] + 1] - places
+        postings = ragged(places, counts)
+        scores = np.bincount(self.docs[postings], np.rint(self.gains[postings] * np.repeat(weights[rare], counts)), len(bounds))
+        bounds = bounds * float(UNITS) + scores
+        # A bound is off by the product's rounding and by less than a unit for each word.
+        slack = len(at) * (ROUNDING * bounds.max() + 1)
+        enough = np.partition(bounds, -k)[-k] - 2 * slack if len(bounds) > k else 0
+        docs = np.flatnonzero((bounds >= enough) & (bounds > 0))
+        slots, weights = slots[~rare], weights[~rare]
+        exact = scores[docs].astype(float)
+        for start in range(0, len(docs), 1024):
+            some = docs[start:start + 1024]
+            exact[start:start + 1024] += np.rint(self.matrix[slots[:, None], some] * weights[:, None]).sum(axis=0)
+        best = np.lexsort((self.rank[docs], -exact))[:k]
+        best = best[exact[best] > 0]
+        return docs[best], exact[best] / UNITS
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -171,33 +198,28 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     asked = queries.mapInArrow(_query_terms, f"query_id {query_kind}, term bigint").join(frequencies, "term")
     weight = F.log(1 + (n_docs - F.col("n") + 0.5) / (F.col("n") + 0.5))
     packed = asked.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("t")) \
-        .select("query_id", F.col("t.term").alias("terms"), F.col("t.weight").alias("weights"), F.size("t").alias("size"))
-    packed = materialize(packed, "queries")
-    groups = int((packed.agg(F.sum("size")).first()[0] or 0) // GROUP_WORDS) + 1
-    found = [_search_group(index, packed.filter(F.pmod(F.xxhash64("query_id"), F.lit(groups)) == g), n_words / max(n_docs, 1),
-                           k, f"query_id {query_kind}, doc_id {kind}, score double") for g in range(groups)]
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.col("doc_id").asc_nulls_last())
-    return reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(order)) \
-        .filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
-
-
-def _search_group(index: DataFrame, group: DataFrame, mean_length: float, k: int, schema: str) -> DataFrame:
-    asked = group.select("query_id", "terms", "weights").toArrow().combine_chunks()
-    names = asked["query_id"].to_pylist()
-    lists = asked["terms"].combine_chunks() if len(names) else None
-    places = lists.offsets.to_numpy() if len(names) else np.zeros(1, np.int32)
-    terms = lists.flatten().to_numpy().view(np.uint64) if len(names) else np.zeros(0, np.uint64)
-    weights = asked["weights"].combine_chunks().flatten().to_numpy().astype(np.float32) if len(names) else np.zeros(0, np.float32)
+        .select("query_id", F.col("t.term").alias("terms"), F.col("t.weight").alias("weights"))
+    blocks = materialize(packed.mapInArrow(
+        _pack, f"names array<{query_kind}>, starts binary, asked binary, weights binary"), "queries")
+    mean_length = n_words / max(n_docs, 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k_row in range(batch.num_rows):
-                shard = Shard(batch.slice(k_row, 1).to_pylist()[0], mean_length)
-                rows = [(name, doc, score) for name, a, b in zip(names, places, places[1:])
-                        for score, doc in shard.search(terms[a:b], weights[a:b], k)]
-                columns = list(zip(*rows)) or [(), (), ()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["query_id", "doc_id", "score"])
-
-    types = [asked.schema.field("query_id").type, index.limit(0).select(F.explode("ids").alias("i")).toArrow().schema[0].type,
-             pa.float64()]
-    return index.drop("n_words").mapInArrow(run, schema)
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                names, ids = row.column("names").flatten(), row.column("ids").flatten()
+                row = row.drop_columns(["names"]).to_pylist()[0]
+                found = list(Shard(row, mean_length).search(
+                    np.frombuffer(row["starts"], np.int64), np.frombuffer(row["asked"], np.uint64),
+                    np.frombuffer(row["weights"], np.float32), k))
+                if found:
+                    places, scores = map(np.concatenate, zip(*found))
+                    query = np.repeat(np.arange(len(found)), [len(p) for p, _ in found])
+                    yield pa.RecordBatch.from_arrays([names.take(pa.array(query)), ids.take(pa.array(places)), pa.array(scores)],
+                                                     ["query_id", "doc_id", "score"])
+
+    # Every block of queries meets every shard: neither table is shuffled by a key or held by the driver.
+    pairs = index.drop("n_words").hint("shuffle_replicate_nl").crossJoin(blocks.repartition(max(blocks.count(), 1)))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.col("doc_id").asc_nulls_last())
+    return pairs.mapInArrow(run, f"query_id {query_kind}, doc_id {kind}, score double") \
+        .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
