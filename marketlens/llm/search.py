@@ -32,7 +32,7 @@ K1, B = 1.2, 0.75
 #: of whole numbers and the same in any order.
 UNITS = 1_000_000
 #: Words and documents per shard, and words per block of queries.
-SHARD_WORDS, SHARD_DOCS, BLOCK_WORDS = 1 << 22, 1 << 16, 1 << 19
+SHARD_WORDS, SHARD_DOCS, BLOCK_WORDS = 1 << 20, 1 << 15, 1 << 19
 #: A word is frequent in a shard if at least one document in so many has it.
 FREQUENT = 16
 #: Rounding of the matrix product for each word, as a share of the greatest bound.
