@@ -199,8 +199,10 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     weight = F.log(1 + (n_docs - F.col("n") + 0.5) / (F.col("n") + 0.5))
     packed = asked.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("t")) \
         .select("query_id", F.col("t.term").alias("terms"), F.col("t.weight").alias("weights"))
-    blocks = materialize(packed.mapInArrow(
-        _pack, f"names array<{query_kind}>, starts binary, asked binary, weights binary"), "queries")
+    packed = materialize(packed.withColumn("size", F.size("terms")), "queries")
+    number = int((packed.agg(F.sum("size")).first()[0] or 0) // BLOCK_WORDS) + 1
+    blocks = materialize(packed.repartition(number).mapInArrow(
+        _pack, f"names array<{query_kind}>, starts binary, asked binary, weights binary"), "blocks")
     mean_length = n_words / max(n_docs, 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,8 +220,9 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([names.take(pa.array(query)), ids.take(pa.array(places)), pa.array(scores)],
                                                      ["query_id", "doc_id", "score"])
 
-    # Every block of queries meets every shard: neither table is shuffled by a key or held by the driver.
-    pairs = index.drop("n_words").hint("shuffle_replicate_nl").crossJoin(blocks.repartition(max(blocks.count(), 1)))
+    # Every block of queries meets every shard. Spread shards keep what a task sends to Python small.
+    shards = index.drop("n_words").repartition(2 * max(index.count(), 1))
+    pairs = shards.hint("shuffle_replicate_nl").crossJoin(blocks)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.col("doc_id").asc_nulls_last())
     return pairs.mapInArrow(run, f"query_id {query_kind}, doc_id {kind}, score double") \
         .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
