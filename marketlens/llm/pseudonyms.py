@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 #: Dates from 1900 to 2099 are personal; their number is the product of two parts.
 FIRST_DAY, DATE_PARTS = "1900-01-01", (17, 4297)
-DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d\d\.": "dd.MM.yyyy", r"^\d\d/": "dd/MM/yyyy"}
+#: Of two patterns that fit, the later counts: a day comes before its month unless it can't.
+DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{4}/": "yyyy/MM/dd", r"^\d\d\.": "dd.MM.yyyy", r"^\d\d/": "dd/MM/yyyy",
+                r"^\d\d/(?:1[3-9]|[23])": "MM/dd/yyyy"}
+#: Country codes of telephone numbers; those not named have three digits.
+COUNTRY = r"^(\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}))"
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 EMAIL = r"[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]++(?:\.[A-Za-z0-9\-]++)+"
 ADDRESS = rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])"
-DATE = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9])"
+DATE = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9])"
 IDENTITY = r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"
 CARD = r"[0-9](?:[ \-]?[0-9]){12,18}(?![0-9])"
 #: Cards as they are usually written, and all other ways, long ones first.
@@ -37,9 +41,11 @@ PHONE = r"(?:\+[0-9]{1,3}[ .\-]?\(?[0-9]{1,4}\)?(?:[ .\-]?[0-9]{2,4}){2}" \
         rf"(?:(?![ .\-](?:{DATE}|{IDENTITY}|{LOCAL_PHONE}|<usual>))[ .\-]?[0-9]{{2,4}}){{0,2}}(?![0-9])|{LOCAL_PHONE})"
 #: Found only where no word, number or address is under way.
 START = r"(?<![A-Za-z0-9._%+\-@])"
+#: A card in its usual form may also follow a letter at once.
+CARD_START = rf"(?:{START}|(?<=[A-Za-z]))"
 #: The cards of the text take the places of <usual> and <other>, so that a number
 #: which is no card never hides what it runs into.
-PERSONAL = rf"{START}(?:{EMAIL}|{ADDRESS}|{DATE}|{IDENTITY}|<usual>|{PHONE}|<other>)"
+PERSONAL = rf"(?:{START}(?:{EMAIL}|{ADDRESS}|{DATE}|{IDENTITY}|<usual>|{PHONE}|<other>)|(?<=[A-Za-z])<usual>(?![A-Za-z]))"
 NOTHING = "(?!)"
 
 
@@ -90,9 +96,9 @@ def _is_card(value: Column) -> Column:
     return _check_sum(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1)).cast("int")
 
 
-def _cards(text: Column, forms: tuple[str, ...]) -> Column:
+def _cards(text: Column, forms: tuple[str, ...], start: str = START) -> Column:
     """A pattern for the numbers of these forms in the text whose check digit is right."""
-    found = [F.regexp_extract_all(text, F.lit(rf"{START}(?=({form})(?![0-9]))"), F.lit(1)) for form in forms]
+    found = [F.regexp_extract_all(text, F.lit(rf"{start}(?=({form})(?![0-9]))"), F.lit(1)) for form in forms]
     cards = F.filter(F.array_distinct(F.flatten(F.array(*found))), _is_card)
     return F.concat(F.lit("(?:"), F.array_join(F.concat(F.array(F.lit(NOTHING)), cards), "|"), F.lit(")(?![0-9])"))
 
@@ -133,7 +139,7 @@ def pseudonym(value: Column, key: str) -> Column:
             F.date_add(F.lit(FIRST_DAY).cast("date"), (p["a"] * b + p["b"]).cast("int")), form))[0]
         date = F.when(value.rlike(start), F.when((day >= 0) & (day < a * b), other).otherwise(value)).otherwise(date)
 
-    prefix = F.regexp_extract(value, r"^(\+[0-9]{1,3})[ .\-(]", 1)
+    prefix = F.regexp_extract(value, COUNTRY, 1)
     local = F.substr(value, F.length(prefix) + 1)
     phone = F.concat(prefix, _fill(local, _permuted_digits(F.regexp_replace(local, "[^0-9]", ""), key, "phone")))
 
@@ -151,10 +157,10 @@ def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     pseudonyms) and ``found`` (values replaced). A null text stays null."""
     text = F.col("text")
     plain = F.lit(PERSONAL.replace("<usual>", NOTHING).replace("<other>", NOTHING))
-    own = F.replace(F.replace(F.lit(PERSONAL), F.lit("<usual>"), _cards(text, USUAL_CARDS)),
+    own = F.replace(F.replace(F.lit(PERSONAL), F.lit("<usual>"), _cards(text, USUAL_CARDS, CARD_START)),
                     F.lit("<other>"), _cards(text, OTHER_CARDS))
     searched = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text",
-                           F.when(text.rlike(START + OTHER_CARDS[-1]), own).alias("own"))
+                           F.when(text.rlike(CARD_START + OTHER_CARDS[-1]), own).alias("own"))
     found = searched.select("doc", "text", "own", F.when(text.rlike("[0-9@]"), F.when(
         F.col("own").isNull(), F.regexp_extract_all("text", plain, F.lit(0)))
         .otherwise(F.regexp_extract_all("text", F.col("own"), F.lit(0)))).alias("values"))
