@@ -4,6 +4,7 @@ import math
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 
 from marketlens.plans import kmeans, segmentation
 
@@ -131,6 +132,19 @@ def _plain_silhouette(x, label):
     return total / len(x)
 
 
+def test_most_neighbours_are_assigned_together(monkeypatch):
+    rng = np.random.default_rng(4)
+    x = np.round(rng.normal(scale=0.5, size=(200_000, 3)) * kmeans.STEPS).astype(np.int64)
+    x = x[np.lexsort([x[:, 2], *(x[:, i] // (kmeans.STEPS // kmeans.CELLS) for i in (1, 0))])]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in x.T], ["a", "b", "c"])
+    runs = [x[rng.choice(len(x), k)] / kmeans.STEPS for k in (2, 4)] + [np.zeros((2, 3))]
+    totals = lambda costs: np.array(next(kmeans._partials(["a", "b", "c"], runs, costs)(iter([batch])))["totals"].to_pylist())
+    exact, compared, plain = totals(True), [], kmeans._assign
+    monkeypatch.setattr(kmeans, "_assign", lambda p, c: compared.append(len(p) * (c != 0).any()) or plain(p, c))
+    assert (np.delete(totals(False), 1, axis=1) == np.delete(exact, 1, axis=1)).all()
+    assert sum(compared) < len(x)
+
+
 def test_silhouette_of_many_points_and_one_alone(spark):
     rng = np.random.default_rng(4)
     x = np.vstack([rng.normal(size=(14_000, 3)), rng.normal(size=(7_000, 3)) * 0.01 + [2, 0, 0], [[2.2, 0.0, 0.0]]])
