@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.plans import quality, recommend, segmentation, staging
@@ -97,12 +97,16 @@ def _staging_input_schema(table: str):
 
 
 def _write_new_rows(new: Warehouse, root: str, load_id: str) -> dict[str, int]:
-    inserted = {}
+    """Append each table's new rows; returns how many there were, counted as they
+    are written."""
+    inserted = dict.fromkeys(STAR_TABLES, 0)
     for table in STAR_TABLES:
         rows = new.table(table)
-        inserted[table] = rows.count()
-        if inserted[table]:
-            star.append_star_table(rows, root, table, load_id)
+        if not rows.isEmpty():
+            written = Observation()
+            star.append_star_table(rows.observe(written, F.count(F.lit(1)).alias("rows")),
+                                   root, table, load_id)
+            inserted[table] = written.get["rows"]
     return inserted
 
 

@@ -38,18 +38,19 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _duplicated_rows(df: DataFrame, column: str) -> Column:
-    """Rows whose non-null ``column`` value another row shares (a grouped count,
-    combined map-side, so a hot value costs one partial row per task)."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(
-        F.count(F.lit(1)).alias("n"))
-    return counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))).scalar()
-
-
-def _stored_values(df: DataFrame, column: str, stored: DataFrame) -> Column:
-    """Rows whose non-null ``column`` value a stored row already has."""
-    return (df.select(column).where(F.col(column).isNotNull())
-            .join(stored.select(column), column, "left_semi").agg(F.count(F.lit(1))).scalar())
+def _taken_values(df: DataFrame, column: str, stored: DataFrame | None = None) -> Column:
+    """Rows whose non-null ``column`` value another row shares, plus those whose value
+    a stored row already has (a grouped count, combined map-side, so a hot value costs
+    one partial row per task)."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    taken = F.when(F.col("n") > 1, F.col("n")).otherwise(0)
+    if stored is not None:
+        counts = counts.alias("counts")
+        is_stored = stored.alias("stored").where(
+            F.col(f"stored.{column}") == F.col(f"counts.{column}").outer()).exists()
+        counts = counts.select("n", is_stored.alias("is_stored"))
+        taken += F.when(F.col("is_stored"), F.col("n")).otherwise(0)
+    return counts.agg(F.coalesce(F.sum(taken), F.lit(0))).scalar()
 
 
 def _rule_row(table: str, rule: str, column: str, value: Column) -> Column:
@@ -71,8 +72,7 @@ def check_constraints(wh: Warehouse, stored: Warehouse | None = None) -> DataFra
     batch; stored rows are not checked again.
     """
     def duplicates(table: str, column: str) -> Column:
-        own = _duplicated_rows(wh.table(table), column)
-        return own if stored is None else own + _stored_values(wh.table(table), column, stored.table(table))
+        return _taken_values(wh.table(table), column, None if stored is None else stored.table(table))
 
     def keys(table: str, column: str, name: str) -> DataFrame:
         new = wh.table(table).select(F.col(column).alias(name))

@@ -37,3 +37,22 @@ def test_a_batch_is_checked_against_stored_keys(spark):
                               .withColumn("order_key", F.lit(10**6).cast("long"))})
     assert broken(fresh, stored) == {}
     assert ("fact_orders", "foreign_key", "customer_key") in broken(fresh)
+
+
+def test_repeated_and_stored_values_add_up(spark):
+    stored = warehouse(spark).materialize()
+    none = {name: df.limit(0) for name, df in stored.items()}
+    customer = stored.dim_customers.where("customer_id = 'c1'")
+    nameless = customer.withColumns({"customer_id": F.lit(None).cast("string"), "customer_key": F.lit(None).cast("long")})
+    # Two rows with a value that a stored row has too count twice each; nulls are only null.
+    rows = customer.unionByName(customer).unionByName(nameless).unionByName(nameless)
+    assert broken(Warehouse(none | {"dim_customers": rows}), stored) == {
+        ("dim_customers", "primary_key", "customer_key"): 6, ("dim_customers", "unique", "customer_id"): 4,
+        ("dim_customers", "not_null", "customer_id"): 2}
+
+
+def test_new_keys_are_read_once_for_both_comparisons(spark):
+    stored, new = warehouse(spark).materialize(), warehouse(spark).materialize()
+    plan = quality.check_constraints(new, stored)._jdf.queryExecution().optimizedPlan().toString()
+    # New rows for their nulls and lengths, new keys, stored keys.
+    assert plan.count("Relation [geo_key#") == 3
