table_counts: add up the total from the counts

Symptom: Counting the star tables shuffled several times the size of what it read.
Evidence: The plan derived all nine tables twice, once for their counts and once more for the total: 86 exchanges and 20 sort-merge joins.
Fix: The total is a rollup of the nine counts, so each table is derived once. Nothing is broadcast for it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 499 -> 277 s, shuffle 1.98 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 192 -> 192 MB; at 6 GB of input CPU 1248 -> 716 s, shuffle 12.51 -> 7.90 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 497 -> 260 s, shuffle 1.95 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 192 -> 192 MB.

@@ -117,13 +117,12 @@ def assert_constraints(wh: Warehouse, stored: Warehouse | None = None) -> None:
 
 
 def table_counts(wh: Warehouse) -> DataFrame:
-    """Row count per star table and their total."""
+    """Row count per star table and their total, which is added up from the counts so
+    that no table is derived again for it."""
     parts = [wh.table(t).agg(F.lit(t).alias("table_name"),
                              F.count(F.lit(1)).alias("records")) for t in STAR_TABLES]
-    counts = _union_all(parts)
-    total = counts.agg(F.lit("total").alias("table_name"),
-                       F.sum("records").cast("long").alias("records"))
-    return counts.unionByName(total)
+    return (_union_all(parts).rollup("table_name").agg(F.sum("records").alias("records"))
+            .select(F.coalesce("table_name", F.lit("total")).alias("table_name"), "records"))
 
 
 def _null_keys(wh: Warehouse) -> DataFrame:
